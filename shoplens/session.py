@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,17 +15,21 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# State store for streaming aggregations and dedup: RocksDB keeps state off
+# the JVM heap, so a day of device keys per partition does not pressure GC.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shoplens") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config(*STATE_STORE))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -38,26 +40,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def configure(spark: SparkSession) -> None:
     """Apply the runtime settings to a session someone else built."""
     for key, value in SESSION_SETTINGS.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
         spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep their tables there. When the session names no
-    such folder (a local test session), a private one is made and registered.
+    Jobs cut lineage, keep stream checkpoints and write their tables there.
+    The folder must be set on the session (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``); a machine-local default would break
+    as soon as an executor is lost, so none is invented here.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
-        return os.path.dirname(current.rstrip("/")) if "/" in current else current
-    local = tempfile.mkdtemp(prefix="shoplens-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        # SparkContext appends a random child folder to the configured one.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
