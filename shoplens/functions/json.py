@@ -6,38 +6,54 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Holds the raw text of input the parser rejects.
+# Holds the raw text of an element the parser rejects.
 BAD = "_bad"
 
 # Parser options that keep Spark's JSON reader to standard JSON (no single
-# quotes, no NaN/Infinity) and record rejected text in the BAD field.
+# quotes, no NaN/Infinity, no leading zeros, no raw control characters).
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
           "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD}
 
+# JSON whitespace.
+_WS = " \t\r\n"
+
 
 def parse_object(text: Column, names: list[str]) -> Column:
-    """Parse JSON text into a struct of the named keys, each as text.
+    """Parse JSON text into a one-element array holding a struct of the
+    named keys, each as text; see :func:`fields` and :func:`is_object`.
+
+    The text is parsed wrapped in ``[`` and ``]``: a lone object then reads
+    as a one-element array, while trailing text, a second value or a cut-off
+    object makes the whole array malformed, which the parser reports as
+    null. So one parse both validates the text and extracts the fields.
+    """
+    element = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                           + [T.StructField(BAD, T.StringType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element), STRICT)
+
+
+def fields(parsed: Column) -> Column:
+    """The struct of named keys from :func:`parse_object`.
 
-    Strings come out as sent; numbers, booleans and nested values come out in
-    their JSON form (``7`` gives ``'7'``); a missing key or JSON null gives
-    null. Keys match exactly, case included. Text that is not a JSON object
-    (cut off, an array, a scalar) lands in the ``_bad`` field instead.
+    Strings come out as sent; numbers, booleans and nested values come out
+    in their JSON form (``7`` gives ``'7'``); a missing key or JSON null
+    gives null. Keys match exactly, case included.
     """
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    schema = T.StructType(fields + [T.StructField(BAD, T.StringType())])
-    return F.from_json(text, schema, STRICT)
+    return F.get(parsed, 0)
 
 
 def is_object(parsed: Column, text: Column) -> Column:
-    """True when the text behind ``parsed`` is standard JSON with an object
-    at the top level.
+    """True when ``text`` is standard JSON with one object at the top level.
 
-    The parser stops after the first complete value, so the text must also
-    end with the object's closing brace, JSON whitespace aside.
+    Beyond a clean parse of exactly one element, the text must open and
+    close with braces (JSON whitespace aside), which rules out a bare array
+    or scalar and a stray closing bracket after the object.
     """
-    tail = F.rtrim(text, F.lit(" \t\r\n"))
-    return (parsed.isNotNull() & parsed[BAD].isNull()
-            & F.coalesce(tail.endswith("}"), F.lit(False)))
+    trimmed = F.trim(text, F.lit(_WS))
+    return F.coalesce(
+        parsed.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
+        & F.get(parsed, 0)[BAD].isNull() & trimmed.startswith("{") & trimmed.endswith("}"),
+        F.lit(False))
 
 
 def with_key(text: Column, key: str, value: Column) -> Column:

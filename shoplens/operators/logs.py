@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import is_object, parse_object, with_key
+from shoplens.functions.json import fields, is_object, parse_object, with_key
 from shoplens.functions.values import epoch_millis, utc_day, utc_hour
 from shoplens.schemas import EVENT_FIELDS, STARTUP_FIELDS
 
@@ -19,17 +19,17 @@ STARTUP = "startup"
 EVENT = "event"
 
 
-def parsed_logs(app_logs: DataFrame, fields: list[str]) -> DataFrame:
+def parsed_logs(app_logs: DataFrame, names: list[str]) -> DataFrame:
     """One row per landed log: ``log_id``, ``received_at``, ``ts`` (receive
     time in epoch ms), ``is_object`` and the named body fields as text.
     A ``ts`` inside the body is never used."""
-    parsed = parse_object(F.col("body"), fields)
+    parsed = parse_object(F.col("body"), names)
     return (app_logs
             .select("log_id", "received_at", "body", parsed.alias("_p"))
             .select("log_id", "received_at",
                     epoch_millis(F.col("received_at")).alias("ts"),
                     is_object(F.col("_p"), F.col("body")).alias("is_object"),
-                    *[F.col("_p")[f].alias(f) for f in fields]))
+                    *[fields(F.col("_p"))[f].alias(f) for f in names]))
 
 
 def is_startup(type_col) -> F.Column:
@@ -76,7 +76,7 @@ def stamped_logs(app_logs: DataFrame) -> DataFrame:
     ts = epoch_millis(F.col("received_at"))
     return ok.select(
         "log_id",
-        F.when(is_startup(F.col("_p.type")), F.lit(STARTUP)).otherwise(F.lit(EVENT))
+        F.when(is_startup(fields(F.col("_p"))["type"]), F.lit(STARTUP)).otherwise(F.lit(EVENT))
         .alias("topic"),
         ts.alias("ts"),
         utc_day(ts).alias("log_date"),

@@ -40,7 +40,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
         F.transform(toks, lambda t: F.struct((-F.length(t)).alias("l"), t.alias("t"))))
     return (requests.where(ok)
             .select("request_id", "dt", "page_no", "page_size", toks.alias("tokens"),
-                    F.when(F.size(toks) > 0, by_length[0]["t"]).alias("anchor")))
+                    F.get(by_length, 0)["t"].alias("anchor")))
 
 
 def sale_tokens(sales: DataFrame) -> DataFrame:

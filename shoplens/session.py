@@ -15,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key keeps the last value, in maps as in
+    # structs, instead of failing the task.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # State store for streaming aggregations and dedup: RocksDB keeps state off
