@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,19 @@ def parse_object(text: Column, names: list[str]) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element), STRICT)
 
 
+def with_parsed(df: DataFrame, text: str, names: list[str], alias: str = "_p") -> DataFrame:
+    """Add :func:`parse_object` of column ``text`` as column ``alias``.
+
+    The parse is produced by a one-row generator rather than a projection.
+    Catalyst pushes filters through projections by inlining their
+    expressions, which would copy the parse into every predicate that reads
+    a field and evaluate it below any repartition; filters cannot move below
+    a generator, so each text is parsed exactly once, where it is placed.
+    """
+    parsed = parse_object(F.col(text), names).alias(alias)
+    return df.select("*", F.inline(F.array(F.struct(parsed))))
+
+
 def fields(parsed: Column) -> Column:
     """The struct of named keys from :func:`parse_object`.
 

@@ -1,22 +1,22 @@
 """Coupon-abuse alerts over five-minute windows sliding by five seconds.
 
 Windows are ``[s, s + 300 s)`` for every ``s`` a multiple of 5 s, so an
-event at ``ts`` lies in the 60 windows whose 5-second slot index runs from
+event at ``ts`` lies in the 60 windows whose first 5-second slot runs from
 ``ts div 5000 - 59`` to ``ts div 5000``. Rather than copying every event
-into its 60 windows, events are first reduced to one row per device and
-5-second slot, and only those slot rows are spread over windows:
-
-* flagged windows need 3 or more coupon accounts, so candidate windows come
-  from coupon slots alone;
-* the click veto spreads only click slots, and is an equi anti join on
-  ``(mid, window)`` instead of a range join that would pair every window of
-  a busy device with every one of its clicks;
+into its 60 windows, events are reduced once to one row per device and
+5-second slot (:func:`slot_activity`), and every consumer works from that
+aggregate, so the app log is decoded once and Spark reuses the one shuffle:
+
+* candidate windows spread only the slots holding a coupon claim or a
+  click, and are kept when they hold 3 or more coupon accounts and no click;
 * the evidence lists (accounts, items, all event names) are built for the
   flagged windows only, by spreading those few windows back over their 60
-  slots and joining events on ``(mid, slot)``.
+  slots and joining the slot aggregate on ``(mid, slot)``.
 
-Landing copies of a log are identical rows; sets absorb them, and event
-lists and counts are taken over distinct ``log_id``.
+A busy device costs one row per 5-second slot it is active in, so no task
+ever holds more than a window's worth of one device's slots. Landing copies
+of a log are identical rows; sets absorb them, and the event list keeps one
+entry per distinct ``log_id``.
 """
 
 from __future__ import annotations
@@ -42,75 +42,117 @@ def event_slots(app_logs: DataFrame) -> DataFrame:
                     F.floor(F.col("ts") / SLIDE_MS).cast("long").alias("slot")))
 
 
-def _spread(slots: DataFrame, slot: str = "slot") -> DataFrame:
-    """Copy each row into the 60 windows that contain its slot, as
-    ``wslot``, the window's first slot."""
+def slot_activity(ev: DataFrame) -> DataFrame:
+    """One row per device and 5-second slot: coupon accounts and items (sets),
+    the distinct events as ``(ts, evid, log_id)`` structs, and whether an
+    item was clicked."""
+    coupon = F.col("evid") == COUPON
+    return ev.groupBy("mid", "slot").agg(
+        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+        F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
+        F.collect_set(F.struct("ts", "evid", "log_id")).alias("events"),
+        F.coalesce(F.bool_or(F.col("evid") == CLICK), F.lit(False)).alias("clicked"))
+
+
+def _spread(slots: DataFrame) -> DataFrame:
+    """Copy each slot row into the 60 windows that contain it, as ``wslot``,
+    the window's first slot."""
     offsets = F.sequence(F.lit(0), F.lit(SLOTS - 1))
     return (slots.withColumn("_k", F.explode(offsets))
-            .withColumn("wslot", F.col(slot) - F.col("_k")).drop("_k"))
+            .withColumn("wslot", F.col("slot") - F.col("_k")).drop("_k"))
 
 
 def _window_start(wslot: Column) -> Column:
     return F.timestamp_millis(wslot * SLIDE_MS)
 
 
+def _union_size(sets: str) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.collect_list(sets))))
+
+
 def device_window_activity(app_logs: DataFrame) -> DataFrame:
     """One row per device and window holding any of its events: distinct
     coupon accounts and items, event count and whether an item was clicked."""
-    ev = event_slots(app_logs)
-    coupon = F.col("evid") == COUPON
-    per_slot = ev.groupBy("mid", "slot").agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
-        F.count_distinct("log_id").alias("n"),
-        F.coalesce(F.bool_or(F.col("evid") == CLICK), F.lit(False)).alias("clicked"))
+    per_slot = slot_activity(event_slots(app_logs)).select(
+        "mid", "slot", "uids", "items", F.size("events").alias("n"), "clicked")
     per_window = _spread(per_slot).groupBy("mid", "wslot").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("coupon_accounts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("items")))).alias("coupon_items"),
+        _union_size("uids").alias("coupon_accounts"),
+        _union_size("items").alias("coupon_items"),
         F.sum("n").cast("bigint").alias("events"),
         F.bool_or("clicked").alias("clicked"))
     return per_window.select("mid", _window_start(F.col("wslot")).alias("window_start"),
                              "coupon_accounts", "coupon_items", "events", "clicked")
 
 
-def flagged_windows(ev: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """``(mid, wslot)`` of windows with enough coupon accounts and no click."""
-    coupon_accounts = (ev.where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
-                       .select("mid", "slot", "uid").distinct())
-    candidates = (_spread(coupon_accounts).select("mid", "wslot", "uid").distinct()
-                  .groupBy("mid", "wslot").agg(F.count(F.lit(1)).alias("accounts"))
-                  .where(F.col("accounts") >= min_accounts))
-    clicked = _spread(ev.where(F.col("evid") == CLICK).select("mid", "slot").distinct())
-    return candidates.join(clicked.select("mid", "wslot"), ["mid", "wslot"], "left_anti") \
-        .select("mid", "wslot")
+def candidate_buckets(per_slot: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``(mid, bucket)`` of 5-minute buckets (60 slots) in which a flagged
+    window may start.
+
+    A window starting in bucket ``b`` covers slots of buckets ``b`` and
+    ``b + 1`` only, so it can hold ``min_accounts`` coupon accounts only if
+    those two buckets together do. Devices that never gather that many
+    accounts within two buckets, which is nearly all of them, drop out here
+    at the cost of one small aggregate per device and bucket.
+    """
+    claims = per_slot.where(F.size("uids") > 0).select(
+        "mid", F.floor(F.col("slot") / SLOTS).alias("bucket"), "uids")
+    per_bucket = claims.groupBy("mid", "bucket").agg(
+        F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"))
+    starts = per_bucket.select(
+        "mid", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bucket"), "uids")
+    return (starts.groupBy("mid", "bucket")
+            .agg(_union_size("uids").alias("accounts"))
+            .where(F.col("accounts") >= min_accounts).select("mid", "bucket"))
+
+
+def flagged_windows(per_slot: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``(mid, wslot)`` of windows with enough coupon accounts and no click.
+
+    Only slots with a coupon claim or a click can decide a window, and only
+    those in candidate buckets (:func:`candidate_buckets`) and the bucket
+    after each are spread over windows. A window whose start is outside the
+    candidates may see only some of its slots, but then it holds fewer
+    accounts than needed in any case, so the result is exact.
+    """
+    cand = candidate_buckets(per_slot, min_accounts)
+    needed = cand.select("mid", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1))
+                         .alias("bucket")).distinct()
+    deciding = (per_slot.where((F.size("uids") > 0) | F.col("clicked"))
+                .select("mid", "slot", "uids", "clicked",
+                        F.floor(F.col("slot") / SLOTS).alias("bucket"))
+                .join(needed, ["mid", "bucket"], "left_semi"))
+    per_window = _spread(deciding).groupBy("mid", "wslot").agg(
+        _union_size("uids").alias("accounts"), F.bool_or("clicked").alias("clicked"))
+    return (per_window.where((F.col("accounts") >= min_accounts) & ~F.col("clicked"))
+            .select("mid", "wslot"))
 
 
 def alert_windows(app_logs: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Every flagged window with its evidence: ``mid``, ``window_start``,
-    ``window_end``, sorted ``uids`` and ``itemIds`` of coupon events, and
-    ``events``, all event names ordered by ``(ts, evid)``."""
-    ev = event_slots(app_logs)
-    return alert_windows_of(ev, flagged_windows(ev, min_accounts))
+    ``window_end``, sorted ``uids`` and ``itemIds`` of coupon events,
+    ``events``, all event names ordered by ``(ts, evid)``, and ``ts``, the
+    window end minus 1 ms."""
+    per_slot = slot_activity(event_slots(app_logs))
+    return alert_windows_of(per_slot, flagged_windows(per_slot, min_accounts))
 
 
-def alert_windows_of(ev: DataFrame, flagged: DataFrame) -> DataFrame:
+def alert_windows_of(per_slot: DataFrame, flagged: DataFrame) -> DataFrame:
     """Evidence lists for the given flagged ``(mid, wslot)`` windows."""
     offsets = F.sequence(F.lit(0), F.lit(SLOTS - 1))
     slots = (flagged.withColumn("_k", F.explode(offsets))
              .withColumn("slot", F.col("wslot") + F.col("_k")).drop("_k"))
-    inside = slots.join(ev, ["mid", "slot"])
-    coupon = F.col("evid") == COUPON
+    inside = slots.join(per_slot, ["mid", "slot"])
     grouped = inside.groupBy("mid", "wslot").agg(
-        F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
-        F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("itemIds"),
-        F.collect_set(F.when(F.col("evid").isNotNull(),
-                             F.struct("ts", "evid", "log_id"))).alias("_events"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("itemIds"),
+        F.flatten(F.collect_list("events")).alias("_events"))
+    named = F.filter(F.array_sort("_events"), lambda e: e["evid"].isNotNull())
     return grouped.select(
         "mid",
         _window_start(F.col("wslot")).alias("window_start"),
         _window_start(F.col("wslot") + SLOTS).alias("window_end"),
         "uids", "itemIds",
-        F.transform(F.array_sort("_events"), lambda e: e["evid"]).alias("events"),
+        F.transform(named, lambda e: e["evid"]).alias("events"),
         (F.col("wslot") * SLIDE_MS + WINDOW_MS - 1).alias("ts"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import fields as json_fields, is_object, parse_object
+from shoplens.functions.json import fields as json_fields, is_object, with_parsed
 from shoplens.functions.values import money, real_date, real_date_time, whole_number
 from shoplens.schemas import LINE_FIELDS, ORDER_FIELDS, USER_FIELDS
 
@@ -95,8 +95,7 @@ def after_images(db_changes: DataFrame) -> DataFrame:
 def _parsed(rows: DataFrame, names: list[str]) -> DataFrame:
     """Add ``_p``, the struct of the named keys, and ``_object``, whether
     the image is a JSON object, from one parse of the image."""
-    parsed = parse_object(F.col("image"), names)
-    return (rows.withColumn("_raw", parsed)
+    return (with_parsed(rows, "image", names, "_raw")
             .withColumn("_object", is_object(F.col("_raw"), F.col("image")))
             .withColumn("_p", json_fields(F.col("_raw"))).drop("_raw"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import fields, is_object, parse_object, with_key
+from shoplens.functions.json import fields, is_object, with_key, with_parsed
 from shoplens.functions.values import epoch_millis, utc_day, utc_hour
 from shoplens.schemas import EVENT_FIELDS, STARTUP_FIELDS
 
@@ -23,9 +23,7 @@ def parsed_logs(app_logs: DataFrame, names: list[str]) -> DataFrame:
     """One row per landed log: ``log_id``, ``received_at``, ``ts`` (receive
     time in epoch ms), ``is_object`` and the named body fields as text.
     A ``ts`` inside the body is never used."""
-    parsed = parse_object(F.col("body"), names)
-    return (app_logs
-            .select("log_id", "received_at", "body", parsed.alias("_p"))
+    return (with_parsed(app_logs.select("log_id", "received_at", "body"), "body", names)
             .select("log_id", "received_at",
                     epoch_millis(F.col("received_at")).alias("ts"),
                     is_object(F.col("_p"), F.col("body")).alias("is_object"),
@@ -69,8 +67,7 @@ def stamped_logs(app_logs: DataFrame) -> DataFrame:
     """The collector's output: one row per distinct object log with its
     topic, receive time ``ts``, UTC ``log_date`` and ``value``, the body with
     ``ts`` set to the receive time and everything else unchanged."""
-    parsed = parse_object(F.col("body"), ["type"])
-    ok = (app_logs.select("log_id", "received_at", "body", parsed.alias("_p"))
+    ok = (with_parsed(app_logs.select("log_id", "received_at", "body"), "body", ["type"])
           .where(is_object(F.col("_p"), F.col("body")))
           .dropDuplicates(["log_id"]))
     ts = epoch_millis(F.col("received_at"))
@@ -86,8 +83,8 @@ def stamped_logs(app_logs: DataFrame) -> DataFrame:
 def rejected_logs(app_logs: DataFrame) -> DataFrame:
     """Landed logs whose body is not a JSON object, once per ``log_id``,
     with ``log_id``, ``received_at`` and ``body`` unchanged."""
-    parsed = parse_object(F.col("body"), [])
-    return (app_logs.where(~is_object(parsed, F.col("body")))
+    parsed = with_parsed(app_logs.select("log_id", "received_at", "body"), "body", [])
+    return (parsed.where(~is_object(F.col("_p"), F.col("body")))
             .select("log_id", "received_at", "body")
             .dropDuplicates(["log_id"]))
 

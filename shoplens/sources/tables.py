@@ -14,8 +14,19 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema; filters and projections
-    applied later reach the Parquet scan."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    applied later reach the Parquet scan.
+
+    A scan splits by file and row group. When a table is so small that the
+    scan yields fewer tasks than the cluster runs at once (one file with one
+    row group is a single task), its rows are spread round-robin over that
+    many partitions so that decoding uses every core. A large table already
+    has more scan tasks than cores and is returned untouched.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
