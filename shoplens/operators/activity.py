@@ -49,13 +49,13 @@ def earliest_per_device_day(launch_rows: DataFrame) -> DataFrame:
 
 def arrival_first_launches(app_logs: DataFrame) -> DataFrame:
     """One row per ``(logDate, mid)``: the launch that landed first, that is
-    the smallest ``log_id``, whatever its time."""
+    the smallest ``log_id``, whatever its time; with that ``log_id``."""
     payload = [c for c in STARTUP_FIELDS if c != "mid"]
     best = F.min(F.struct("log_id", "ts", *payload)).alias("_first")
     return (launches(app_logs).groupBy("logDate", "mid").agg(best)
             .select("logDate", "mid", *[F.col(f"_first.{c}").alias(c) for c in payload],
                     utc_hour(F.col("_first.ts")).alias("logHour"),
-                    F.col("_first.ts").alias("ts")))
+                    F.col("_first.ts").alias("ts"), F.col("_first.log_id").alias("log_id")))
 
 
 def dau_rows(first: DataFrame) -> DataFrame:

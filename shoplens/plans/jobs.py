@@ -105,9 +105,9 @@ def write_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int
     """
     dau = dau_table(out)
     dau.write_batch(activity.first_launches(app_logs), batch_id)
-    written = (spark.read.parquet(dau.delta).where(F.col("_batch") == batch_id)
-               .withColumn("logDate", F.col("logDate").cast("string")))
-    first_day_table(out).write_batch(activity.device_first_days(written), batch_id)
+    written = dau.batch_rows(spark, batch_id)
+    if written is not None:
+        first_day_table(out).write_batch(activity.device_first_days(written), batch_id)
 
 
 def write_orders(spark: SparkSession, db_changes: DataFrame, out: str,
@@ -153,9 +153,9 @@ def write_collected_logs(spark: SparkSession, app_logs: DataFrame, out: str,
     """
     topics = topic_store(out)
     topics.write_batch(logs.stamped_logs(app_logs), batch_id)
-    written = (spark.read.parquet(topics.delta).where(F.col("_batch") == batch_id)
-               .withColumn("topic", F.col("topic").cast("string")))
-    archive_store(out).write_batch(written, batch_id)
+    written = topics.batch_rows(spark, batch_id)
+    if written is not None:
+        archive_store(out).write_batch(written, batch_id)
     log_reject_store(out).write_batch(logs.rejected_logs(app_logs), batch_id)
 
 

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
+# In tables with deletes, false marks a key's newest version as removed.
+LIVE = "_live"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,6 +67,7 @@ class KeyedTable:
     partition: str | None = None
     keep: str = "max"
     extra: list[str] = field(default_factory=list)
+    deletes: bool = False
 
     @property
     def delta(self) -> str:
@@ -80,7 +83,7 @@ class KeyedTable:
 
     def _stored(self) -> list[str]:
         cols = list(self.columns)
-        for c in self.order + self.extra:
+        for c in self.order + self.extra + ([LIVE] if self.deletes else []):
             if c not in cols:
                 cols.append(c)
         return cols
@@ -117,12 +120,28 @@ class KeyedTable:
             out = out.withColumn(self.partition, F.col(self.partition).cast("string"))
         return out
 
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows batch ``batch_id`` stored, read back from storage, or
+        None when the table holds nothing yet."""
+        if not _has_batches(spark, self.delta):
+            return None
+        rows = (spark.read.option("basePath", self.delta).parquet(self.delta)
+                .where(F.col(BATCH) == int(batch_id)).select(*self._stored()))
+        if self.partition:
+            rows = rows.withColumn(self.partition, F.col(self.partition).cast("string"))
+        return rows
+
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key; the table's columns in order."""
         raw = self.raw(spark)
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.root} holds no batch yet")
-        return self.latest(raw).select(*self.columns)
+        return self._visible(self.latest(raw))
+
+    def _visible(self, winners: DataFrame) -> DataFrame:
+        if self.deletes:
+            winners = winners.where(F.col(LIVE))
+        return winners.select(*self.columns)
 
     def read_where(self, spark: SparkSession, condition) -> DataFrame:
         """One row per key among the versions that meet ``condition``.
@@ -134,7 +153,7 @@ class KeyedTable:
         raw = self.raw(spark)
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.root} holds no batch yet")
-        return self.latest(raw.where(condition)).select(*self.columns)
+        return self._visible(self.latest(raw.where(condition)))
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Reduce versions to one row per key by the table's order."""
@@ -179,7 +198,10 @@ class KeyedTable:
         target = f"{self.root}/snapshot-{top:012d}"
         if _exists(spark, f"{target}/_SUCCESS"):
             return target
-        rows = self.latest(self.raw(spark)).select(*self._stored())
+        rows = self.latest(self.raw(spark))
+        if self.deletes:
+            rows = rows.where(F.col(LIVE))
+        rows = rows.select(*self._stored())
         writer = rows.write.mode("overwrite")
         if self.partition:
             writer = writer.partitionBy(self.partition)
