@@ -30,11 +30,11 @@ def daily_totals(dau_table: KeyedTable, first_day_table: KeyedTable, order_table
     """Three rows for one date: active devices, new devices and gross order
     amount (null when no order of the date has a known amount)."""
     d = _as_date(day).isoformat()
-    dau = (dau_table.read_where(spark, F.col("logDate") == d)
+    dau = (dau_table.read_where(spark, F.col("logDate") == d, ["mid"])
            .agg(F.count(F.lit(1)).cast("double").alias("value")))
-    new = (first_day_table.read(spark).where(F.col("logDate") == d)
+    new = (first_day_table.read(spark, ["mid", "logDate"]).where(F.col("logDate") == d)
            .agg(F.count(F.lit(1)).cast("double").alias("value")))
-    amount = (order_table.read_where(spark, F.col("create_date") == d)
+    amount = (order_table.read_where(spark, F.col("create_date") == d, ["total_amount"])
               .agg(F.sum("total_amount").cast("double").alias("value")))
     rows = [(dau, "dau"), (new, "new_mid"), (amount, "order_amount")]
     out = None
@@ -62,13 +62,14 @@ def hourly_comparison(dau_table: KeyedTable, order_table: KeyedTable, spark: Spa
     d, y = today.isoformat(), (today - timedelta(days=1)).isoformat()
     parts = []
     if "dau" in metrics:
-        first = dau_table.read_where(spark, F.col("logDate").isin(d, y))
+        first = dau_table.read_where(spark, F.col("logDate").isin(d, y), ["logDate", "logHour"])
         parts.append(first.groupBy(F.col("logHour").alias("hour")).agg(
             F.count_if(F.col("logDate") == d).cast("double").alias("today"),
             F.count_if(F.col("logDate") == y).cast("double").alias("yesterday"))
             .withColumn("metric", F.lit("dau")))
     if "order_amount" in metrics:
-        rows = order_table.read_where(spark, F.col("create_date").isin(d, y))
+        rows = order_table.read_where(spark, F.col("create_date").isin(d, y),
+                                      ["create_date", "create_hour", "total_amount"])
         parts.append(rows.groupBy(F.col("create_hour").alias("hour")).agg(
             F.sum(F.when(F.col("create_date") == d, F.col("total_amount"))).cast("double")
             .alias("today"),

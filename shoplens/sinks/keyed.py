@@ -131,19 +131,24 @@ class KeyedTable:
             rows = rows.withColumn(self.partition, F.col(self.partition).cast("string"))
         return rows
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per key; the table's columns in order."""
+    def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
+        """One row per key; the table's columns in order, or only ``columns``.
+
+        Naming the columns keeps the rest out of the per-key aggregate, so
+        the scan reads only those columns (plus key and order).
+        """
         raw = self.raw(spark)
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.root} holds no batch yet")
-        return self._visible(self.latest(raw))
+        return self._visible(self.latest(raw, columns), columns)
 
-    def _visible(self, winners: DataFrame) -> DataFrame:
+    def _visible(self, winners: DataFrame, columns: list[str] | None = None) -> DataFrame:
         if self.deletes:
             winners = winners.where(F.col(LIVE))
-        return winners.select(*self.columns)
+        return winners.select(*(columns or self.columns))
 
-    def read_where(self, spark: SparkSession, condition) -> DataFrame:
+    def read_where(self, spark: SparkSession, condition,
+                   columns: list[str] | None = None) -> DataFrame:
         """One row per key among the versions that meet ``condition``.
 
         Meant for conditions on the partition column, which prune the scan
@@ -153,12 +158,15 @@ class KeyedTable:
         raw = self.raw(spark)
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.root} holds no batch yet")
-        return self._visible(self.latest(raw.where(condition)))
+        return self._visible(self.latest(raw.where(condition), columns), columns)
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Reduce versions to one row per key by the table's order."""
+    def latest(self, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        """Reduce versions to one row per key by the table's order, carrying
+        ``columns`` (all stored columns by default)."""
         stored = self._stored()
-        payload = [c for c in stored if c not in self.key and c not in self.order]
+        wanted = stored if columns is None else \
+            list(columns) + ([LIVE] if self.deletes and LIVE not in columns else [])
+        payload = [c for c in wanted if c not in self.key and c not in self.order]
         pick = F.max if self.keep == "max" else F.min
         best = pick(F.struct(*self.order, *payload)).alias("_best")
         return (rows.groupBy(*self.key).agg(best)
