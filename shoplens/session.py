@@ -27,13 +27,15 @@ STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shoplens") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "shoplens", extra: dict[str, str] | None = None
+                  ) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect;
+    ``extra`` adds settings such as memory sizes for a local run."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config(*STATE_STORE))
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)

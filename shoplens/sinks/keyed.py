@@ -7,7 +7,7 @@ Parquet has no ``MERGE``, so a keyed table is kept as a log of batches:
   (dynamic partition overwrite), so re-running or replaying a batch leaves
   the table unchanged.
 * ``<root>/snapshot-<n>/`` holds a compacted copy of every batch up to
-  ``n``, marked complete by Spark's ``_SUCCESS`` file.
+  ``n``, marked complete by a ``_COMPLETE`` file written after the commit.
 
 A read takes the newest complete snapshot plus the delta batches after it
 and keeps one row per key with a grouped ``max``/``min`` of a struct that
@@ -55,6 +55,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+# Written into a snapshot folder once every file of it is committed.
+COMPLETE = "_COMPLETE"
+
+
 @dataclass
 class KeyedTable:
     """A table with one row per ``key``; on a clash the row that is largest
@@ -94,7 +103,7 @@ class KeyedTable:
             if not name.startswith("snapshot-"):
                 continue
             n = int(name.split("-", 1)[1])
-            if _exists(spark, f"{self.root}/{name}/_SUCCESS") and (best is None or n > best[1]):
+            if _exists(spark, f"{self.root}/{name}/{COMPLETE}") and (best is None or n > best[1]):
                 best = (f"{self.root}/{name}", n)
         return best
 
@@ -204,7 +213,7 @@ class KeyedTable:
         if top is None:
             return None
         target = f"{self.root}/snapshot-{top:012d}"
-        if _exists(spark, f"{target}/_SUCCESS"):
+        if _exists(spark, f"{target}/{COMPLETE}"):
             return target
         rows = self.latest(self.raw(spark))
         if self.deletes:
@@ -214,4 +223,5 @@ class KeyedTable:
         if self.partition:
             writer = writer.partitionBy(self.partition)
         writer.parquet(target)
+        _mark(spark, f"{target}/{COMPLETE}")
         return target

@@ -29,13 +29,11 @@ USER_VERSION_COLUMNS = changes.USER_COLUMNS + ["executed_at", "change_id", "pos"
 USER_VERSION_DDL = ", ".join(f"{c} string" for c in changes.USER_COLUMNS) + \
     ", executed_at timestamp, change_id bigint, pos int"
 
-# Slot arithmetic of the alert windows: an alert's minute ``m`` collects the
-# windows whose first slot runs from 12 m - 59 to 12 m - 48, and those
-# windows read slots 12 m - 59 to 12 m + 11.
+# Slot arithmetic of the alert windows. An alert's minute ``m`` collects the
+# windows whose first slot runs from 12 m - 59 to 12 m - 48; those windows
+# read slots 12 m - 59 to 12 m + 11, which lie in event minutes m - 5 to m.
 _SLOTS_PER_MINUTE = 60_000 // alerts.SLIDE_MS
-_FIRST_WINDOW = -(alerts.SLOTS - 1)
-_WINDOWS_PER_MINUTE = _SLOTS_PER_MINUTE
-_SLOTS_READ = _WINDOWS_PER_MINUTE + alerts.SLOTS - 1
+_MINUTES_READ = -(-(alerts.SLOTS - 1) // _SLOTS_PER_MINUTE)
 
 
 # Coupon alerts ---------------------------------------------------------------
@@ -69,17 +67,18 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
     if written is None:
         return
     new = written.select("mid", "slot").distinct()
-    offsets = F.sequence(F.lit(0), F.lit(alerts.SLOTS - 1))
-    touched = (new.select("mid", "slot", F.explode(offsets).alias("_k"))
-               .select("mid", _minute_of(F.col("slot") - F.col("_k")).alias("minute"))
-               .distinct())
-    reads = F.sequence(F.lit(0), F.lit(_SLOTS_READ - 1))
-    needed = (touched.select("mid", "minute", F.explode(reads).alias("_k"))
-              .select("mid", (F.col("minute") * _SLOTS_PER_MINUTE + _FIRST_WINDOW + F.col("_k"))
-                      .alias("slot"))
+    # The windows holding slot s start at slots s - 59 .. s; their alert
+    # minutes form a short contiguous range.
+    reach = F.sequence(_minute_of(F.col("slot") - (alerts.SLOTS - 1)), _minute_of(F.col("slot")))
+    touched = new.select("mid", F.explode(reach).alias("minute")).distinct()
+    needed = (touched.select("mid", "minute",
+                             F.explode(F.sequence(F.lit(0), F.lit(_MINUTES_READ))).alias("_k"))
+              .select("mid", (F.col("minute") - F.col("_k")).alias("emin"))
               .distinct()
-              .withColumn("day", utc_day(F.col("slot") * alerts.SLIDE_MS)))
-    stored = events.raw(spark).join(needed, ["day", "mid", "slot"], "left_semi")
+              .withColumn("day", utc_day(F.col("emin") * 60_000)))
+    stored = (events.raw(spark)
+              .withColumn("emin", F.floor(F.col("slot") / _SLOTS_PER_MINUTE))
+              .join(needed, ["day", "mid", "emin"], "left_semi"))
     per_slot = alerts.slot_activity(stored)
     # Only windows of touched minutes read all the slots they cover.
     flagged = (alerts.flagged_windows(per_slot)

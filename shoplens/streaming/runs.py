@@ -21,6 +21,9 @@ from shoplens.streaming import incremental
 from shoplens.streaming.jobs import arrival_dau_table, run_to_end, start_all, start_job
 
 
+# Where the compaction run splits its input into two batches.
+MIDDLE = "2026-12-16 00:00:00"
+
 SALE_DDL = ("order_detail_id string, order_id string, order_status string, create_time string, "
             "user_id string, sku_id string, user_gender string, user_age int, user_level string, "
             "sku_price decimal(18,2), sku_name string, dt string")
@@ -112,16 +115,26 @@ def start_all_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Fill the keyed tables with the batch jobs, compact every one into a
-    snapshot, and report each table's keys before and after."""
+    """Fill the keyed tables with the batch jobs in two batches (launches
+    and changes before and after the middle of the month), compact every
+    one into a snapshot, and report per table whether it was compacted and
+    how many keys the snapshot holds."""
     out = run_dir(spark, "compact")
     logs, changes = read_table(spark, root, "app_logs"), read_table(spark, root, "db_changes")
-    jobs.write_dau(spark, logs, out)
-    jobs.write_alerts(spark, logs, out)
-    jobs.write_orders(spark, changes, out)
-    jobs.write_sales(spark, changes, out)
+    cut = F.lit(MIDDLE).cast("timestamp")
+    for batch_id, logs_part, changes_part in [
+            (0, logs.where(F.col("received_at") < cut), changes.where(F.col("executed_at") < cut)),
+            (1, logs.where(F.col("received_at") >= cut),
+             changes.where(F.col("executed_at") >= cut))]:
+        jobs.write_dau(spark, logs_part, out, batch_id)
+        jobs.write_alerts(spark, logs_part, out, batch_id)
+        jobs.write_orders(spark, changes_part, out, batch_id)
+        jobs.write_users(spark, changes_part, out, batch_id)
     done = jobs.compact_all(spark, out)
-    rows = [(root_dir.rsplit("/", 1)[-1], snapshot is not None) for root_dir, snapshot in
-            done.items()]
-    return spark.createDataFrame(rows, "table string, compacted boolean").withColumn(
-        "compacted_at", F.current_timestamp())
+    frames = [spark.read.parquet(snapshot).select(
+        F.lit(table.rsplit("/", 1)[-1]).alias("table"), F.lit(True).alias("compacted"))
+        for table, snapshot in done.items() if snapshot is not None]
+    report = frames[0]
+    for f in frames[1:]:
+        report = report.unionByName(f)
+    return report.groupBy("table", "compacted").agg(F.count(F.lit(1)).alias("keys"))
