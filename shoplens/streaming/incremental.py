@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.values import age_in_years, real_date, utc_day
-from shoplens.operators import alerts, changes, sales
+from shoplens.operators import activity, alerts, changes, sales
+from shoplens.plans import jobs
 from shoplens.schemas import ALERT_COLUMNS, SALE_COLUMNS
 from shoplens.sinks.keyed import LIVE, KeyedTable
 
@@ -184,3 +185,58 @@ def update_sales(spark: SparkSession, db_changes: DataFrame, out: str, batch_id:
             .select(*SALE_COLUMNS, F.col("order_id").isNotNull().alias(LIVE),
                     F.lit(int(batch_id)).alias(VERSION)))
     sale_t.write_batch(rows, batch_id)
+
+
+# Active devices --------------------------------------------------------------
+
+def hourly_dau_path(out: str) -> str:
+    """The hourly first-activity counts, one folder per day."""
+    return f"{out}/dau_by_hour"
+
+
+def dedup_count_store(out: str) -> KeyedTable:
+    """Per micro-batch: launches before and after dropping devices already
+    counted that day."""
+    return KeyedTable(f"{out}/dedup_counts", ["batch_id"], ["before", "after"],
+                      ["batch_id", "before", "after"])
+
+
+def update_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int) -> None:
+    """Merge one micro-batch of app logs into the active-device tables.
+
+    Before the merge, the batch's launches are counted, and counted again
+    without devices the table already holds for that day (the job's own
+    throughput check). After it, the hourly counts of the days the batch
+    touched are recomputed from the table and replace those days' folders,
+    so the hourly chart stays current, a device moving to an earlier hour
+    when an earlier launch lands late.
+    """
+    dau = jobs.dau_table(out)
+    launches = activity.launches(app_logs).select("log_id", "logDate", "mid").distinct()
+    seen = dau.current(spark, launches.select("logDate", "mid"))
+    if seen is None:
+        after = F.count(F.lit(1))
+        counted = launches
+    else:
+        counted = launches.join(seen.select("logDate", "mid", F.lit(True).alias("_seen")),
+                                ["logDate", "mid"], "left")
+        after = F.count_if(F.col("_seen").isNull())
+    counts = counted.agg(F.count(F.lit(1)).alias("before"), after.alias("after")).select(
+        F.lit(int(batch_id)).alias("batch_id"), "before", "after")
+    dedup_count_store(out).write_batch(counts, batch_id)
+
+    jobs.write_dau(spark, app_logs, out, batch_id)
+    written = dau.batch_rows(spark, batch_id)
+    if written is None:
+        return
+    days = written.select("logDate").distinct()
+    first = dau.read(spark, ["logDate", "logHour"]).join(days, "logDate", "left_semi")
+    (activity.dau_by_hour(first).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("logDate")
+     .parquet(hourly_dau_path(out)))
+
+
+def read_hourly_dau(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly first-activity counts kept by :func:`update_dau`."""
+    return (spark.read.parquet(hourly_dau_path(out))
+            .select(F.col("logDate").cast("string").alias("logDate"), "logHour", "dau"))

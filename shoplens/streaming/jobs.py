@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import activity
@@ -80,7 +79,7 @@ def start(spark: SparkSession, source: DataFrame, handler: Handler, out: str, na
 # Each job: (raw table it reads, micro-batch handler).
 JOBS: dict[str, tuple[str, Handler]] = {
     "collector": ("app_logs", jobs.write_collected_logs),
-    "dau": ("app_logs", jobs.write_dau),
+    "dau": ("app_logs", incremental.update_dau),
     "dau_arrival": ("app_logs", write_arrival_dau),
     "alerts": ("app_logs", incremental.update_alerts),
     "changes": ("db_changes", jobs.write_captured_changes),

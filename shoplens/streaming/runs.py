@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, orders
+from shoplens.operators import orders
 from shoplens.plans import jobs, reports
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
@@ -48,9 +48,8 @@ def stream_dau_arrival_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dau_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly first-activity counts from the streamed daily-active-device table."""
-    first = jobs.dau_table(_caught_up(spark, root, "dau")).read(spark)
-    return activity.dau_by_hour(first)
+    """The hourly first-activity counts the streaming job keeps current."""
+    return incremental.read_hourly_dau(spark, _caught_up(spark, root, "dau"))
 
 
 def stream_coupon_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,20 @@ def test_replayed_batch_leaves_table_unchanged(spark, data_dir, tmp_path):
     assert sorted(jobs.dau_table(out).read(spark).collect()) == before
     whole = activity.dau_rows(activity.first_launches(logs))
     assert sorted(whole.collect()) == before
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_hourly_counts_and_batch_counts(spark, data_dir, tmp_path, scale):
+    source = os.path.join(data_dir, scale)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(source, landing, "app_logs", "log_id", [0, 1])
+    run(spark, "dau", landing, out)
+    land(source, landing, "app_logs", "log_id", [2, 3])
+    run(spark, "dau", landing, out)
+    problem = diff(incremental.read_hourly_dau(spark, out), duck(source), sql.load("dau_by_hour"))
+    assert problem is None, problem
+    counts = incremental.dedup_count_store(out).read(spark).orderBy("batch_id").collect()
+    assert [r.batch_id for r in counts] == list(range(PARTS))
+    assert all(r.after <= r.before for r in counts)
+    keys = jobs.dau_table(out).read(spark).count()
+    assert keys <= sum(r.after for r in counts) <= sum(r.before for r in counts)
