@@ -129,7 +129,8 @@ def hourly_comparison_all_days(app_logs: DataFrame, db_changes: DataFrame) -> Da
                       F.col("create_hour").alias("hour"),
                       F.col("order_amount").cast("double").alias("value")))
     values = dau.unionByName(amount)
-    dates = totals_from(first, order_rows).select("date")
+    # A date has a launch or an order exactly when it has an hourly value.
+    dates = values.select("date").distinct()
     grid = (dates.select("date", F.explode(F.array(*[F.lit(m) for m in METRICS])).alias("metric"))
             .select("date", "metric", _hour_grid().alias("hour"))
             .withColumn("prev", F.date_format(F.date_sub(F.to_date("date"), 1), "yyyy-MM-dd")))

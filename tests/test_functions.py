@@ -78,6 +78,7 @@ def test_real_times_and_dates(spark):
 
 
 def test_mask_phone(spark):
+    # Made-up phone numbers, including a short one and a prefixed one.
     got = [r.m for r in one_column(spark, ["10012345678", "12", "", None, "+99 1234"])
            .select(mask_phone(F.col("v")).alias("m")).collect()]
     assert got == ["1001*******", "12*******", "*******", None, "+99 *******"]
