@@ -42,7 +42,8 @@ def first_day_table(out: str) -> KeyedTable:
 def order_store(out: str) -> KeyedTable:
     """Orders keyed by ``id``; the newest change wins; partitioned by ``create_date``."""
     return KeyedTable(f"{out}/orders", ["id"], ["executed_at", "change_id", "pos"],
-                      orders.ORDER_TABLE_COLUMNS, partition="create_date")
+                      orders.ORDER_TABLE_COLUMNS, partition="create_date", deletes=True,
+                      track_moves=True)
 
 
 def user_store(out: str) -> KeyedTable:

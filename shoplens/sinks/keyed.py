@@ -77,6 +77,7 @@ class KeyedTable:
     keep: str = "max"
     extra: list[str] = field(default_factory=list)
     deletes: bool = False
+    track_moves: bool = False
 
     @property
     def delta(self) -> str:
@@ -84,12 +85,50 @@ class KeyedTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of rows; re-running the same batch id replaces it.
-        An empty batch writes nothing."""
+        An empty batch writes nothing.
+
+        With ``track_moves``, a key whose newest version lands in another
+        partition than the stored one also gets a delete marker in the old
+        partition, so that a read pruned to one partition never shows a
+        superseded version; incoming versions older than the stored one are
+        dropped, as they could never win.
+        """
+        if self.deletes and LIVE not in rows.columns:
+            rows = rows.withColumn(LIVE, F.lit(True))
+        if self.track_moves and self.partition:
+            rows = self._with_move_markers(rows, batch_id)
         stored = rows.select(*self._stored()).withColumn(BATCH, F.lit(int(batch_id)))
         parts = [self.partition, BATCH] if self.partition else [BATCH]
         (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.delta))
 
+    def _with_move_markers(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        spark = rows.sparkSession
+        raw = self.raw(spark, with_batch=True)
+        if raw is None:
+            return rows
+        # A replayed batch is compared with the other batches only.
+        raw = raw.where(F.col(BATCH) != int(batch_id)).drop(BATCH)
+        keys = rows.select(*self.key).distinct()
+        prev = (self.latest(raw.join(keys, self.key, "left_semi"), [self.partition])
+                .select(*self.key, F.struct(*self.order).alias("_prev_order"),
+                        F.col(self.partition).alias("_prev_part"),
+                        F.col(LIVE).alias("_prev_live")))
+        joined = rows.join(prev, self.key, "left")
+        incoming = F.struct(*self.order)
+        better = incoming > F.col("_prev_order") if self.keep == "max" else \
+            incoming < F.col("_prev_order")
+        newer = joined.where(F.col("_prev_order").isNull() | better)
+        moved = newer.where(F.col("_prev_part").isNotNull() & F.col("_prev_live")
+                            & (F.col("_prev_part") != F.col(self.partition)))
+        others = [c for c in self._stored()
+                  if c not in self.key and c not in self.order and c not in (LIVE, self.partition)]
+        markers = moved.select(*self.key, *self.order, F.col("_prev_part").alias(self.partition),
+                               F.lit(False).alias(LIVE),
+                               *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                 for c in others])
+        return newer.select(*self._stored()).unionByName(markers.select(*self._stored()))
+
     def _stored(self) -> list[str]:
         cols = list(self.columns)
         for c in self.order + self.extra + ([LIVE] if self.deletes else []):
@@ -107,17 +146,23 @@ class KeyedTable:
                 best = (f"{self.root}/{name}", n)
         return best
 
-    def raw(self, spark: SparkSession) -> DataFrame | None:
-        """Every stored version of every key, snapshot and deltas after it."""
+    def raw(self, spark: SparkSession, with_batch: bool = False) -> DataFrame | None:
+        """Every stored version of every key, snapshot and deltas after it;
+        ``with_batch`` adds the batch id (a snapshot's rows carry the last
+        batch it covers)."""
         parts = []
+        batch_col = [BATCH] if with_batch else []
         snap = self._snapshot(spark)
         if snap is not None:
-            parts.append(spark.read.parquet(snap[0]).select(*self._stored()))
+            rows = spark.read.parquet(snap[0]).select(*self._stored())
+            if with_batch:
+                rows = rows.withColumn(BATCH, F.lit(snap[1]))
+            parts.append(rows)
         if _has_batches(spark, self.delta):
             delta = spark.read.option("basePath", self.delta).parquet(self.delta)
             if snap is not None:
                 delta = delta.where(F.col(BATCH) > snap[1])
-            parts.append(delta.select(*self._stored()))
+            parts.append(delta.select(*self._stored(), *batch_col))
         if not parts:
             return None
         out = parts[0]
@@ -173,14 +218,15 @@ class KeyedTable:
         """Reduce versions to one row per key by the table's order, carrying
         ``columns`` (all stored columns by default)."""
         stored = self._stored()
-        wanted = stored if columns is None else \
-            list(columns) + ([LIVE] if self.deletes and LIVE not in columns else [])
-        payload = [c for c in wanted if c not in self.key and c not in self.order]
+        wanted = stored if columns is None else list(columns)
+        payload = [c for c in wanted if c not in self.key and c not in self.order + [LIVE]]
+        lead = self.order + ([LIVE] if self.deletes else [])
         pick = F.max if self.keep == "max" else F.min
-        best = pick(F.struct(*self.order, *payload)).alias("_best")
+        # At an equal order a live row beats a delete marker (max picks true).
+        best = pick(F.struct(*lead, *payload)).alias("_best")
         return (rows.groupBy(*self.key).agg(best)
                 .select(*self.key, *[F.col(f"_best.{c}").alias(c)
-                                     for c in self.order + payload]))
+                                     for c in lead + payload]))
 
     def current(self, spark: SparkSession, keys: DataFrame) -> DataFrame | None:
         """Stored winners for the given keys only (a semi join), or None

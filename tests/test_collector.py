@@ -1,8 +1,13 @@
 """The log collector's three outputs: topics, day archive and rejects."""
 
+import datetime
 import os
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from compare import diff, duck
+from shoplens.operators import orders
 from shoplens.plans import jobs, sql
 from shoplens.sources.tables import read_table
 
@@ -36,3 +41,32 @@ def test_compaction_keeps_every_key(spark, data_dir, tmp_path):
     assert sorted(table.read(spark).collect()) == before
     jobs.write_dau(spark, logs, out, 2)
     assert sorted(table.read(spark).collect()) == before
+
+
+def test_order_moving_day_leaves_old_day(spark, tmp_path):
+    """An order inserted again with another creation day is read from its new
+    day only, also when reads are pruned to one day; a replay keeps that."""
+    out = str(tmp_path / "tables")
+    table = jobs.order_store(out)
+    cols = orders.ORDER_TABLE_COLUMNS
+    base = {c: "x" for c in cols}
+
+    def version(day, at, amount):
+        row = dict(base, id="7", total_amount=amount, create_time=f"{day} 10:00:00",
+                   create_date=day, create_hour="10")
+        return row | {"executed_at": at, "change_id": 1, "pos": 0}
+
+    schema = ", ".join(f"{c} string" for c in cols if c != "total_amount") \
+        .replace("order_status string", "order_status string, total_amount decimal(18,2)")
+    ddl = schema + ", executed_at timestamp, change_id bigint, pos int"
+    t1, t2 = datetime.datetime(2026, 12, 1, 10), datetime.datetime(2026, 12, 2, 10)
+    first = spark.createDataFrame([version("2026-12-01", t1, Decimal("5.00"))], ddl)
+    second = spark.createDataFrame([version("2026-12-02", t2, Decimal("9.00"))], ddl)
+    table.write_batch(first, 0)
+    table.write_batch(second, 1)
+    table.write_batch(second, 1)
+    assert [r.create_date for r in table.read(spark).collect()] == ["2026-12-02"]
+    assert table.read_where(spark, F.col("create_date") == "2026-12-01").count() == 0
+    assert table.read_where(spark, F.col("create_date") == "2026-12-02").count() == 1
+    table.write_batch(first, 2)
+    assert table.read_where(spark, F.col("create_date") == "2026-12-01").count() == 0
