@@ -42,6 +42,12 @@ def test_with_key_sets_ts_and_keeps_the_rest(spark):
            .collect()]
     assert out[0] == {"type": "event", "ts": 42, "ext": {"ts": 5}, "n": None}
     assert out[1] == {"a": [1, 2], "ts": 42}
+    odd = one_column(spark, ['{}', ' { } ', '\n{"a":"x"}', '{"t\\u0073":1,"b":2}',
+                             '{"ts":null}', '{"k":"ts"}'])
+    got = [json.loads(r.s) for r in odd.select(with_key(F.col("v"), "ts", F.lit(7)).alias("s"))
+           .collect()]
+    assert got == [{"ts": 7}, {"ts": 7}, {"a": "x", "ts": 7}, {"ts": 7, "b": 2}, {"ts": 7},
+                   {"k": "ts", "ts": 7}]
 
 
 def test_tokens(spark):
