@@ -98,14 +98,19 @@ def order_reject_store(out: str) -> KeyedTable:
 
 # Jobs ------------------------------------------------------------------------
 
-def write_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int = 0) -> None:
+def write_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int = 0,
+              launches: DataFrame | None = None) -> None:
     """Store each device's first launch per day, then each device's first day.
 
-    The first-day rows are derived from the batch just written, read back
-    from storage, so the JSON decode runs once and lineage is cut there.
+    ``launches`` may pass the batch's launches already decoded
+    (:func:`activity.launches`). The first-day rows are derived from the
+    batch just written, read back from storage, so the JSON decode runs once
+    and lineage is cut there.
     """
     dau = dau_table(out)
-    dau.write_batch(activity.first_launches(app_logs), batch_id)
+    if launches is None:
+        launches = activity.launches(app_logs)
+    dau.write_batch(activity.earliest_per_device_day(launches), batch_id)
     written = dau.batch_rows(spark, batch_id)
     if written is not None:
         first_day_table(out).write_batch(activity.device_first_days(written), batch_id)

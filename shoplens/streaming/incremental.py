@@ -212,20 +212,23 @@ def update_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int
     when an earlier launch lands late.
     """
     dau = jobs.dau_table(out)
-    launches = activity.launches(app_logs).select("log_id", "logDate", "mid").distinct()
-    seen = dau.current(spark, launches.select("logDate", "mid"))
-    if seen is None:
-        after = F.count(F.lit(1))
-        counted = launches
-    else:
-        counted = launches.join(seen.select("logDate", "mid", F.lit(True).alias("_seen")),
-                                ["logDate", "mid"], "left")
-        after = F.count_if(F.col("_seen").isNull())
-    counts = counted.agg(F.count(F.lit(1)).alias("before"), after.alias("after")).select(
-        F.lit(int(batch_id)).alias("batch_id"), "before", "after")
-    dedup_count_store(out).write_batch(counts, batch_id)
-
-    jobs.write_dau(spark, app_logs, out, batch_id)
+    decoded = activity.launches(app_logs).persist()
+    try:
+        launches = decoded.select("log_id", "logDate", "mid").distinct()
+        seen = dau.current(spark, launches.select("logDate", "mid"))
+        if seen is None:
+            after = F.count(F.lit(1))
+            counted = launches
+        else:
+            counted = launches.join(seen.select("logDate", "mid", F.lit(True).alias("_seen")),
+                                    ["logDate", "mid"], "left")
+            after = F.count_if(F.col("_seen").isNull())
+        counts = counted.agg(F.count(F.lit(1)).alias("before"), after.alias("after")).select(
+            F.lit(int(batch_id)).alias("batch_id"), "before", "after")
+        dedup_count_store(out).write_batch(counts, batch_id)
+        jobs.write_dau(spark, app_logs, out, batch_id, launches=decoded)
+    finally:
+        decoded.unpersist()
     written = dau.batch_rows(spark, batch_id)
     if written is None:
         return
