@@ -53,16 +53,7 @@ def coupon_alert_job(spark: SparkSession, root: str) -> DataFrame:
     """Store coupon alerts and read them back."""
     out = run_dir(spark, "alerts")
     jobs.write_alerts(spark, read_table(spark, root, "app_logs"), out)
-    table = jobs.alert_store(out)
-    if table.raw(spark) is None:
-        return spark.createDataFrame([], alert_schema())
-    return table.read(spark)
-
-
-def alert_schema() -> str:
-    """DDL of the alert table, for an empty store."""
-    return ("id string, mid string, uids array<string>, itemIds array<string>, "
-            "events array<string>, ts bigint")
+    return jobs.alert_store(out).read(spark)
 
 
 def log_collector(spark: SparkSession, root: str) -> DataFrame:

@@ -22,10 +22,12 @@ retention rules.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "_batch"
 # In tables with deletes, false marks a key's newest version as removed.
@@ -55,9 +57,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
+def _mark(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+# Holds the stored columns' schema as JSON, written with the first batch, so
+# a table that has stored no rows yet still reads as an empty table.
+SCHEMA_FILE = "_schema.json"
 
 
 # Written into a snapshot folder once every file of it is committed.
@@ -97,6 +118,9 @@ class KeyedTable:
             rows = rows.withColumn(LIVE, F.lit(True))
         if self.track_moves and self.partition:
             rows = self._with_move_markers(rows, batch_id)
+        schema_path = f"{self.root}/{SCHEMA_FILE}"
+        if not _exists(rows.sparkSession, schema_path):
+            _mark(rows.sparkSession, schema_path, rows.select(*self._stored()).schema.json())
         stored = rows.select(*self._stored()).withColumn(BATCH, F.lit(int(batch_id)))
         parts = [self.partition, BATCH] if self.partition else [BATCH]
         (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -164,7 +188,7 @@ class KeyedTable:
                 delta = delta.where(F.col(BATCH) > snap[1])
             parts.append(delta.select(*self._stored(), *batch_col))
         if not parts:
-            return None
+            return self._empty(spark, with_batch)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -175,16 +199,26 @@ class KeyedTable:
         return out
 
     def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The rows batch ``batch_id`` stored, read back from storage, or
-        None when the table holds nothing yet."""
+        """The rows batch ``batch_id`` stored, read back from storage; empty
+        when the table holds no rows yet, None when it was never written."""
         if not _has_batches(spark, self.delta):
-            return None
+            return self._empty(spark, with_batch=False)
         rows = (spark.read.option("basePath", self.delta).parquet(self.delta)
                 .where(F.col(BATCH) == int(batch_id)).select(*self._stored()))
         if self.partition:
             rows = rows.withColumn(self.partition, F.col(self.partition).cast("string"))
         return rows
 
+    def _empty(self, spark: SparkSession, with_batch: bool) -> DataFrame | None:
+        """No stored rows: an empty frame with the recorded schema, or None
+        when nothing was ever written."""
+        schema_path = f"{self.root}/{SCHEMA_FILE}"
+        if not _exists(spark, schema_path):
+            return None
+        schema = T.StructType.fromJson(json.loads(_read_text(spark, schema_path)))
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH, F.lit(0)) if with_batch else empty
+
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
         """One row per key; the table's columns in order, or only ``columns``.
 

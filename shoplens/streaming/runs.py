@@ -24,11 +24,6 @@ from shoplens.streaming.jobs import arrival_dau_table, run_to_end, start_all, st
 # Where the compaction run splits its input into two batches.
 MIDDLE = "2026-12-16 00:00:00"
 
-SALE_DDL = ("order_detail_id string, order_id string, order_status string, create_time string, "
-            "user_id string, sku_id string, user_gender string, user_age int, user_level string, "
-            "sku_price decimal(18,2), sku_name string, dt string")
-
-
 def _caught_up(spark: SparkSession, root: str, *names: str,
                max_files_per_trigger: int | None = None) -> str:
     out = run_dir(spark, "stream-" + "-".join(names))
@@ -54,11 +49,7 @@ def stream_dau_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alert store kept by the streaming alert job."""
-    table = incremental.stream_alert_store(_caught_up(spark, root, "alerts"))
-    if table.raw(spark) is None:
-        return spark.createDataFrame([], "id string, mid string, uids array<string>, "
-                                     "itemIds array<string>, events array<string>, ts bigint")
-    return table.read(spark)
+    return incremental.stream_alert_store(_caught_up(spark, root, "alerts")).read(spark)
 
 
 def stream_log_collector(spark: SparkSession, root: str) -> DataFrame:
@@ -89,10 +80,7 @@ def stream_user_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_sale_detail(spark: SparkSession, root: str) -> DataFrame:
     """The sale table kept by the streaming sale job."""
-    table = incremental.stream_sale_store(_caught_up(spark, root, "sales"))
-    if table.raw(spark) is None:
-        return spark.createDataFrame([], SALE_DDL)
-    return table.read(spark)
+    return incremental.stream_sale_store(_caught_up(spark, root, "sales")).read(spark)
 
 
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:

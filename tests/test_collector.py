@@ -70,3 +70,16 @@ def test_order_moving_day_leaves_old_day(spark, tmp_path):
     assert table.read_where(spark, F.col("create_date") == "2026-12-02").count() == 1
     table.write_batch(first, 2)
     assert table.read_where(spark, F.col("create_date") == "2026-12-01").count() == 0
+
+
+def test_empty_batches_read_as_empty_tables(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "tables")
+    nothing = read_table(spark, root, "app_logs").where("false")
+    jobs.write_alerts(spark, nothing, out, 0)
+    alerts = jobs.alert_store(out).read(spark)
+    assert alerts.count() == 0
+    assert alerts.columns == ["id", "mid", "uids", "itemIds", "events", "ts"]
+    jobs.write_dau(spark, nothing, out, 0)
+    assert jobs.dau_table(out).read(spark).count() == 0
+    assert jobs.first_day_table(out).read(spark).columns == ["mid", "logDate"]
