@@ -22,10 +22,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     many partitions so that decoding uses every core. A large table already
     has more scan tasks than cores and is returned untouched.
     """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
+    return spread(spark.read.schema(TABLES[name]).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over as many partitions as the cluster runs
+    tasks at once, when the frame has fewer; otherwise return it as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 
