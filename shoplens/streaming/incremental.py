@@ -62,9 +62,19 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
     alert, or as a delete when no window of that minute is flagged any more.
     """
     events = alert_event_store(out)
+    first_batch = events.raw(spark) is None
     batch = alerts.event_slots(app_logs).withColumn("day", utc_day(F.col("ts")))
     events.write_batch(batch, batch_id)
     written = events.batch_rows(spark, batch_id)
+    if first_batch and written is not None:
+        # Nothing was stored before: every alert comes from this batch alone.
+        per_slot = alerts.slot_activity(written)
+        found = alerts.throttle(alerts.alert_windows_of(per_slot,
+                                                        alerts.flagged_windows(per_slot)))
+        rows = found.select("id", "mid", "uids", "itemIds", "events", "ts",
+                            F.lit(True).alias(LIVE), F.lit(int(batch_id)).alias(VERSION))
+        stream_alert_store(out).write_batch(rows, batch_id)
+        return
     if written is None:
         return
     new = written.select("mid", "slot").distinct()
