@@ -30,6 +30,7 @@ from shoplens.streaming import incremental
 TRIGGER_INTERVAL = "5 seconds"
 
 Handler = Callable[[SparkSession, DataFrame, str, int], None]
+TableOf = Callable[[str], KeyedTable]
 
 
 def arrival_dau_table(out: str) -> KeyedTable:
@@ -46,10 +47,16 @@ def write_arrival_dau(spark: SparkSession, app_logs: DataFrame, out: str,
     arrival_dau_table(out).write_batch(activity.arrival_first_launches(app_logs), batch_id)
 
 
-def with_persisted_batch(handler: Handler) -> Handler:
+def with_persisted_batch(handler: Handler, tables: list[TableOf] | None = None,
+                         compact_every: int | None = None) -> Handler:
     """Run ``handler`` on a persisted copy of the micro-batch, since the
     handlers read their input more than once (several outputs). A batch
-    from few files is first spread over the cluster's task slots."""
+    from few files is first spread over the cluster's task slots.
+
+    With ``compact_every``, every that many micro-batches the job's own
+    ``tables`` are compacted after the merge, which bounds the number of
+    batch folders a read has to list.
+    """
     def run(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
         batch = spread(batch)
         batch.persist()
@@ -57,18 +64,24 @@ def with_persisted_batch(handler: Handler) -> Handler:
             handler(spark, batch, out, batch_id)
         finally:
             batch.unpersist()
+        if compact_every and tables and batch_id > 0 and batch_id % compact_every == 0:
+            for table_of in tables:
+                table_of(out).compact(spark)
     return run
 
 
 def start(spark: SparkSession, source: DataFrame, handler: Handler, out: str, name: str,
-          available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
+          available_now: bool = False, checkpoint: str | None = None,
+          tables: list[TableOf] | None = None, compact_every: int | None = None
+          ) -> StreamingQuery:
     """Start ``handler`` as a ``foreachBatch`` query writing under ``out``.
 
     By default the query triggers every five seconds; ``available_now``
     processes what has landed, in as many micro-batches as the source
-    options ask for, and stops.
+    options ask for, and stops. ``tables`` and ``compact_every`` turn on
+    periodic compaction of the job's tables.
     """
-    run = with_persisted_batch(handler)
+    run = with_persisted_batch(handler, tables, compact_every)
     writer = (source.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint or f"{out}/_checkpoints/{name}")
               .foreachBatch(lambda batch, batch_id: run(batch.sparkSession, batch, out,
@@ -91,21 +104,37 @@ JOBS: dict[str, tuple[str, Handler]] = {
 }
 
 
+# The keyed tables each job writes, for periodic compaction.
+JOB_TABLES: dict[str, list[TableOf]] = {
+    "collector": [jobs.topic_store, jobs.archive_store, jobs.log_reject_store],
+    "dau": [jobs.dau_table, jobs.first_day_table, incremental.dedup_count_store],
+    "dau_arrival": [arrival_dau_table],
+    "alerts": [incremental.alert_event_store, incremental.stream_alert_store],
+    "changes": [jobs.change_topic_store, jobs.change_reject_store],
+    "orders": [jobs.order_store, jobs.order_reject_store],
+    "users": [jobs.user_store],
+    "sales": [incremental.order_head_store, incremental.line_store,
+              incremental.user_version_store, incremental.stream_sale_store],
+}
+
+
 def start_job(spark: SparkSession, job: str, source_root: str, out: str,
-              available_now: bool = False, max_files_per_trigger: int | None = None
-              ) -> StreamingQuery:
+              available_now: bool = False, max_files_per_trigger: int | None = None,
+              compact_every: int | None = None) -> StreamingQuery:
     """Start one named job reading its raw table under ``source_root`` as a stream."""
     table, handler = JOBS[job]
     source = read_stream(spark, source_root, table, max_files_per_trigger)
-    return start(spark, source, handler, out, job, available_now)
+    return start(spark, source, handler, out, job, available_now,
+                 tables=JOB_TABLES[job], compact_every=compact_every)
 
 
 def start_all(spark: SparkSession, source_root: str, out: str, available_now: bool = False,
-              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+              max_files_per_trigger: int | None = None,
+              compact_every: int | None = None) -> list[StreamingQuery]:
     """Start every job: the log collector, change routing, active devices
     (earliest and first-landed), orders, alerts, users and sales."""
-    return [start_job(spark, job, source_root, out, available_now, max_files_per_trigger)
-            for job in JOBS]
+    return [start_job(spark, job, source_root, out, available_now, max_files_per_trigger,
+                      compact_every) for job in JOBS]
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

@@ -96,3 +96,14 @@ def test_streamed_hourly_counts_and_batch_counts(spark, data_dir, tmp_path, scal
     assert all(r.after <= r.before for r in counts)
     keys = jobs.dau_table(out).read(spark).count()
     assert keys <= sum(r.after for r in counts) <= sum(r.before for r in counts)
+
+
+def test_periodic_compaction_keeps_results(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "odd")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(source, landing, "db_changes", "change_id", list(range(PARTS)))
+    run_to_end([start_job(spark, "orders", landing, out, available_now=True,
+                          max_files_per_trigger=1, compact_every=2)])
+    assert any(name.startswith("snapshot-") for name in os.listdir(f"{out}/orders"))
+    problem = diff(jobs.order_store(out).read(spark), duck(source), sql.load("order_job"))
+    assert problem is None, problem
