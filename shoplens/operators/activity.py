@@ -74,8 +74,10 @@ def dau_by_hour(first: DataFrame) -> DataFrame:
 
 
 def device_first_days(first: DataFrame) -> DataFrame:
-    """Each device's first active day over the whole input."""
-    return first.groupBy("mid").agg(F.min("logDate").alias("logDate"))
+    """Each device's first active day over the whole input, with ``ts``,
+    its earliest launch."""
+    return (first.groupBy("mid").agg(F.min("ts").alias("ts"))
+            .select("mid", utc_day(F.col("ts")).alias("logDate"), "ts"))
 
 
 def new_devices(first: DataFrame) -> DataFrame:

@@ -34,9 +34,12 @@ def dau_table(out: str) -> KeyedTable:
 
 
 def first_day_table(out: str) -> KeyedTable:
-    """Each device's first active day, keyed by ``mid``; the earliest day wins."""
-    return KeyedTable(f"{out}/device_first_day", ["mid"], ["logDate"], ["mid", "logDate"],
-                      keep="min")
+    """Each device's first active day, keyed by ``mid``; the earliest launch
+    wins. Partitioned by that day, so a day's new devices are one
+    partition; a device that moves to an earlier day leaves a delete marker
+    in its old one."""
+    return KeyedTable(f"{out}/device_first_day", ["mid"], ["ts"], ["mid", "logDate"],
+                      partition="logDate", keep="min", deletes=True, track_moves=True)
 
 
 def order_store(out: str) -> KeyedTable:

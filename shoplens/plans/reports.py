@@ -32,7 +32,7 @@ def daily_totals(dau_table: KeyedTable, first_day_table: KeyedTable, order_table
     d = _as_date(day).isoformat()
     dau = (dau_table.read_where(spark, F.col("logDate") == d, ["mid"])
            .agg(F.count(F.lit(1)).cast("double").alias("value")))
-    new = (first_day_table.read(spark, ["mid", "logDate"]).where(F.col("logDate") == d)
+    new = (first_day_table.read_where(spark, F.col("logDate") == d, ["mid"])
            .agg(F.count(F.lit(1)).cast("double").alias("value")))
     amount = (order_table.read_where(spark, F.col("create_date") == d, ["total_amount"])
               .agg(F.sum("total_amount").cast("double").alias("value")))

@@ -254,13 +254,20 @@ class KeyedTable:
         stored = self._stored()
         wanted = stored if columns is None else list(columns)
         payload = [c for c in wanted if c not in self.key and c not in self.order + [LIVE]]
-        lead = self.order + ([LIVE] if self.deletes else [])
         pick = F.max if self.keep == "max" else F.min
-        # At an equal order a live row beats a delete marker (max picks true).
+        lead = [F.col(c) for c in self.order]
+        if self.deletes:
+            # At an equal order a live row beats its delete marker: the
+            # liveness field sorts live first in the direction picked.
+            live = F.col(LIVE) if self.keep == "max" else ~F.col(LIVE)
+            lead.append(live.alias("_liveness"))
         best = pick(F.struct(*lead, *payload)).alias("_best")
+        out = [F.col(f"_best.{c}").alias(c) for c in self.order]
+        if self.deletes:
+            flag = F.col("_best._liveness")
+            out.append((flag if self.keep == "max" else ~flag).alias(LIVE))
         return (rows.groupBy(*self.key).agg(best)
-                .select(*self.key, *[F.col(f"_best.{c}").alias(c)
-                                     for c in lead + payload]))
+                .select(*self.key, *out, *[F.col(f"_best.{c}").alias(c) for c in payload]))
 
     def current(self, spark: SparkSession, keys: DataFrame) -> DataFrame | None:
         """Stored winners for the given keys only (a semi join), or None

@@ -83,3 +83,24 @@ def test_empty_batches_read_as_empty_tables(spark, data_dir, tmp_path):
     jobs.write_dau(spark, nothing, out, 0)
     assert jobs.dau_table(out).read(spark).count() == 0
     assert jobs.first_day_table(out).read(spark).columns == ["mid", "logDate"]
+
+
+def test_device_moving_to_an_earlier_first_day(spark, tmp_path):
+    """A launch landing late on an earlier day moves the device's first day;
+    one-day reads see it on the new day only, also after a replay."""
+    table = jobs.first_day_table(str(tmp_path / "tables"))
+    ddl = "mid string, logDate string, ts bigint"
+    later = spark.createDataFrame([("mid_5", "2026-12-05", 1796472000000),
+                                   ("mid_6", "2026-12-05", 1796472000001)], ddl)
+    earlier = spark.createDataFrame([("mid_5", "2026-12-03", 1796299200000)], ddl)
+    table.write_batch(later, 0)
+    table.write_batch(earlier, 1)
+    table.write_batch(earlier, 1)
+    rows = sorted((r.mid, r.logDate) for r in table.read(spark).collect())
+    assert rows == [("mid_5", "2026-12-03"), ("mid_6", "2026-12-05")]
+    day5 = table.read_where(spark, F.col("logDate") == "2026-12-05", ["mid"]).collect()
+    assert [r.mid for r in day5] == ["mid_6"]
+    day3 = table.read_where(spark, F.col("logDate") == "2026-12-03", ["mid"]).collect()
+    assert [r.mid for r in day3] == ["mid_5"]
+    table.write_batch(later, 2)
+    assert sorted((r.mid, r.logDate) for r in table.read(spark).collect()) == rows

@@ -77,4 +77,5 @@ def test_one_date_report_prunes_partitions(spark, odd, tmp_path):
     scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert any("2026-12-12" in s and "logDate" in s for s in scans)
     assert any("2026-12-12" in s and "create_date" in s for s in scans)
+    assert sum("2026-12-12" in s and "logDate" in s for s in scans) == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
