@@ -125,3 +125,11 @@ def compact_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         report = report.unionByName(f)
     return report.groupBy("table", "compacted").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def stream_new_devices(spark: SparkSession, root: str) -> DataFrame:
+    """New devices per day from the first-day table the active-device
+    stream keeps, where a device moves to an earlier day when an earlier
+    launch lands late."""
+    first_days = jobs.first_day_table(_caught_up(spark, root, "dau")).read(spark)
+    return first_days.groupBy("logDate").agg(F.count(F.lit(1)).alias("new_mid"))

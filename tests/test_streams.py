@@ -6,6 +6,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from compare import diff, duck
@@ -107,3 +108,17 @@ def test_periodic_compaction_keeps_results(spark, data_dir, tmp_path):
     assert any(name.startswith("snapshot-") for name in os.listdir(f"{out}/orders"))
     problem = diff(jobs.order_store(out).read(spark), duck(source), sql.load("order_job"))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_new_devices(spark, data_dir, tmp_path, scale):
+    source = os.path.join(data_dir, scale)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(source, landing, "app_logs", "log_id", [0, 1, 2])
+    run(spark, "dau", landing, out)
+    land(source, landing, "app_logs", "log_id", [3])
+    run(spark, "dau", landing, out)
+    counts = (jobs.first_day_table(out).read(spark).groupBy("logDate")
+              .agg(F.count(F.lit(1)).alias("new_mid")))
+    problem = diff(counts, duck(source), sql.load("new_devices"))
+    assert problem is None, problem
