@@ -176,3 +176,14 @@ def alerts_by_day(alerts: DataFrame) -> DataFrame:
     day = F.date_format(F.timestamp_millis(F.col("ts")), "yyyy-MM-dd")
     return (alerts.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices")))
+
+
+def abused_accounts(alerts: DataFrame) -> DataFrame:
+    """Accounts named in coupon-abuse alerts: per ``uid``, the alerts it
+    appears in, the distinct devices of those alerts, and the first and last
+    alert ``ts``. A grouped aggregate on the account, so an account present
+    in many alerts (a reseller on a kiosk) combines partially per task."""
+    return (alerts.select("mid", "ts", F.explode("uids").alias("uid"))
+            .groupBy("uid")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))

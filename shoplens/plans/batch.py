@@ -115,6 +115,11 @@ def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.coupon_alerts(_logs(spark, root))
 
 
+def coupon_abuse_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts named in coupon-abuse alerts, with alert and device counts."""
+    return alerts.abused_accounts(alerts.coupon_alerts(_logs(spark, root)))
+
+
 def alerts_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Alerts and alerted devices per day."""
     return alerts.alerts_by_day(alerts.coupon_alerts(_logs(spark, root)))
