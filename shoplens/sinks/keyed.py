@@ -271,11 +271,15 @@ class KeyedTable:
 
     def current(self, spark: SparkSession, keys: DataFrame) -> DataFrame | None:
         """Stored winners for the given keys only (a semi join), or None
-        when the table is empty."""
+        when the table is empty. When ``keys`` also carries the partition
+        column, it joins on it too, so only those partitions are read."""
         raw = self.raw(spark)
         if raw is None:
             return None
-        return self.latest(raw.join(keys.select(*self.key).distinct(), self.key, "left_semi"))
+        on = list(self.key)
+        if self.partition and self.partition in keys.columns and self.partition not in on:
+            on.append(self.partition)
+        return self.latest(raw.join(keys.select(*on).distinct(), on, "left_semi"))
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """The highest batch id stored, or None."""

@@ -28,12 +28,16 @@ ORDER_HEAD_COLUMNS = ["id", "order_status", "create_time", "user_id", "executed_
 LINE_STORE_COLUMNS = sales.LINE_COLUMNS + ["executed_at", "change_id", "pos"]
 USER_VERSION_COLUMNS = changes.USER_COLUMNS + ["executed_at", "change_id", "pos"]
 USER_VERSION_DDL = ", ".join(f"{c} string" for c in changes.USER_COLUMNS) + \
-    ", executed_at timestamp, change_id bigint, pos int"
+    ", executed_at timestamp, change_id bigint, pos int, bucket string"
 
 # Slot arithmetic of the alert windows. An alert's minute ``m`` collects the
 # windows whose first slot runs from 12 m - 59 to 12 m - 48; those windows
 # read slots 12 m - 59 to 12 m + 11, which lie in event minutes m - 5 to m.
 _SLOTS_PER_MINUTE = 60_000 // alerts.SLIDE_MS
+
+# Hash buckets of the sale-merge stores; a micro-batch reads the buckets of
+# the keys it touches.
+SALE_BUCKETS = 64
 _MINUTES_READ = -(-(alerts.SLOTS - 1) // _SLOTS_PER_MINUTE)
 
 
@@ -106,22 +110,43 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
 
 # Sale rows -------------------------------------------------------------------
 
+def bucket_of(key: str) -> F.Column:
+    """Hash bucket of a key, as text: the partition of the sale-merge stores.
+    Every version of a key lands in the same bucket, so a lookup by key
+    reads only the buckets of the keys it asks for."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(SALE_BUCKETS)).cast("string")
+
+
 def order_head_store(out: str) -> KeyedTable:
     """Newest version of every order, the columns a sale row needs."""
     return KeyedTable(f"{out}/sale_orders", ["id"], ["executed_at", "change_id", "pos"],
-                      ORDER_HEAD_COLUMNS)
+                      ORDER_HEAD_COLUMNS, partition="bucket", extra=["bucket"])
 
 
 def line_store(out: str) -> KeyedTable:
     """Newest version of every order line."""
     return KeyedTable(f"{out}/sale_lines", ["id"], ["executed_at", "change_id", "pos"],
-                      LINE_STORE_COLUMNS)
+                      LINE_STORE_COLUMNS, partition="bucket", extra=["bucket"])
+
+
+def lines_by_order(out: str) -> KeyedTable:
+    """Which lines were ever written for an order, bucketed by order id.
+    An entry outlives a line that moved to another order; lookups then
+    recompute a line too many, never one too few."""
+    return KeyedTable(f"{out}/sale_lines_by_order", ["order_id", "id"], ["executed_at"],
+                      ["order_id", "id"], partition="obucket", extra=["obucket"])
+
+
+def orders_by_user(out: str) -> KeyedTable:
+    """Which orders were ever written for a user, bucketed by user id."""
+    return KeyedTable(f"{out}/sale_orders_by_user", ["user_id", "id"], ["executed_at"],
+                      ["user_id", "id"], partition="ubucket", extra=["ubucket"])
 
 
 def user_version_store(out: str) -> KeyedTable:
-    """Every user version, for as-of lookups."""
+    """Every user version, for as-of lookups, bucketed by user id."""
     return KeyedTable(f"{out}/user_versions", ["id", "change_id", "pos"], ["executed_at"],
-                      USER_VERSION_COLUMNS)
+                      USER_VERSION_COLUMNS, partition="bucket", extra=["bucket"])
 
 
 def stream_sale_store(out: str) -> KeyedTable:
@@ -149,43 +174,57 @@ def users_as_of(pairs: DataFrame, versions: DataFrame) -> DataFrame:
 def update_sales(spark: SparkSession, db_changes: DataFrame, out: str, batch_id: int) -> None:
     """Merge one micro-batch of the change log into the sale store.
 
-    Orders, lines and user versions of the batch are stored first. The
-    lines to recompute are the batch's own, those whose order changed, and
-    those whose user changed; each is re-paired with the newest version of
-    its order within the hour, enriched with its user as of the later of the
-    two times, and written, or deleted when it no longer pairs.
+    Orders, lines and user versions of the batch are stored first, each
+    bucketed by a hash of its key, with two small indexes: lines by order
+    and orders by user. The lines to recompute are the batch's own, those
+    of orders in the batch, and those of orders whose user changed; each is
+    re-paired with the newest version of its order within the hour, enriched
+    with its user as of the later of the two times, and written, or deleted
+    when it no longer pairs. Every lookup joins on the bucket too, so a
+    micro-batch reads only the buckets of the keys it touches.
     """
     orders_t, lines_t, users_t = order_head_store(out), line_store(out), user_version_store(out)
-    orders_t.write_batch(sales.latest_order_heads(db_changes), batch_id)
-    lines_t.write_batch(sales.latest_lines(db_changes), batch_id)
-    users_t.write_batch(changes.user_versions(db_changes, dedup=False), batch_id)
-
-    def ids_of(table: KeyedTable) -> DataFrame:
+    by_order, by_user = lines_by_order(out), orders_by_user(out)
+    heads = sales.latest_order_heads(db_changes).withColumn("bucket", bucket_of("id"))
+    orders_t.write_batch(heads, batch_id)
+    by_user.write_batch(heads.select("user_id", "id", "executed_at",
+                                     bucket_of("user_id").alias("ubucket")), batch_id)
+    lines_b = sales.latest_lines(db_changes).withColumn("bucket", bucket_of("id"))
+    lines_t.write_batch(lines_b, batch_id)
+    by_order.write_batch(lines_b.select("order_id", "id", "executed_at",
+                                        bucket_of("order_id").alias("obucket")), batch_id)
+    users_t.write_batch(changes.user_versions(db_changes, dedup=False)
+                        .withColumn("bucket", bucket_of("id")), batch_id)
+
+    def written(table: KeyedTable, cols: list[str]) -> DataFrame:
         rows = table.batch_rows(spark, batch_id)
-        empty = spark.createDataFrame([], "id string")
-        return empty if rows is None else rows.select("id").distinct()
+        empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))
+        return empty if rows is None else rows.select(*cols).distinct()
 
-    all_lines = lines_t.raw(spark)
-    if all_lines is None or orders_t.raw(spark) is None:
+    if orders_t.raw(spark) is None or lines_t.raw(spark) is None:
         return
-    new_orders, new_users = ids_of(orders_t), ids_of(users_t)
-    affected = (ids_of(lines_t)
-                .unionByName(all_lines.join(new_orders.withColumnRenamed("id", "order_id"),
-                                            "order_id", "left_semi").select("id")))
-    sale_t = stream_sale_store(out)
-    if sale_t.raw(spark) is not None:
-        by_user = sale_t.read(spark).join(new_users.withColumnRenamed("id", "user_id"),
-                                          "user_id", "left_semi")
-        affected = affected.unionByName(by_user.select(F.col("order_detail_id").alias("id")))
-    affected = affected.distinct()
-    lines = lines_t.current(spark, affected)
-    heads = orders_t.current(spark, lines.select(F.col("order_id").alias("id")))
-    pairs = sales.sale_rows(heads, lines)
+    new_orders = written(orders_t, ["id"])
+    new_users = written(users_t, ["id"])
+    orders_of_users = (by_user.raw(spark).join(
+        new_users.select(F.col("id").alias("user_id"), bucket_of("id").alias("ubucket")),
+        ["ubucket", "user_id"], "left_semi").select("id"))
+    touched_orders = new_orders.unionByName(orders_of_users).distinct()
+    lines_of_orders = (by_order.raw(spark).join(
+        touched_orders.select(F.col("id").alias("order_id"), bucket_of("id").alias("obucket")),
+        ["obucket", "order_id"], "left_semi").select("id"))
+    affected = written(lines_t, ["id"]).unionByName(lines_of_orders).distinct()
+    lines = lines_t.current(spark, affected.withColumn("bucket", bucket_of("id")))
+    wanted = lines.select(F.col("order_id").alias("id")).distinct()
+    order_rows = orders_t.current(spark, wanted.withColumn("bucket", bucket_of("id")))
+    pairs = sales.sale_rows(order_rows, lines)
     versions = users_t.raw(spark)
     if versions is None:
         versions = spark.createDataFrame([], USER_VERSION_DDL)
-    users = users_as_of(pairs, versions)
-    joined = pairs.join(users, "order_detail_id", "left")
+    else:
+        users = pairs.select(F.col("user_id").alias("id")).distinct()
+        versions = versions.join(users.withColumn("bucket", bucket_of("id")),
+                                 ["bucket", "id"], "left_semi")
+    joined = pairs.join(users_as_of(pairs, versions), "order_detail_id", "left")
     age = age_in_years(real_date(F.col("birthday")), F.to_date(F.col("dt"), "yyyy-MM-dd"))
     enriched = joined.select(*[F.col("gender").alias("user_gender") if c == "user_gender"
                                else age.alias("user_age") if c == "user_age"
@@ -194,7 +233,7 @@ def update_sales(spark: SparkSession, db_changes: DataFrame, out: str, batch_id:
             .join(enriched, "order_detail_id", "left")
             .select(*SALE_COLUMNS, F.col("order_id").isNotNull().alias(LIVE),
                     F.lit(int(batch_id)).alias(VERSION)))
-    sale_t.write_batch(rows, batch_id)
+    stream_sale_store(out).write_batch(rows, batch_id)
 
 
 # Active devices --------------------------------------------------------------
