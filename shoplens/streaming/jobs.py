@@ -114,7 +114,6 @@ JOB_TABLES: dict[str, list[TableOf]] = {
     "orders": [jobs.order_store, jobs.order_reject_store],
     "users": [jobs.user_store],
     "sales": [incremental.order_head_store, incremental.line_store,
-              incremental.lines_by_order, incremental.orders_by_user,
               incremental.user_version_store, incremental.stream_sale_store],
 }
 
