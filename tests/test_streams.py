@@ -122,3 +122,19 @@ def test_streamed_new_devices(spark, data_dir, tmp_path, scale):
               .agg(F.count(F.lit(1)).alias("new_mid")))
     problem = diff(counts, duck(source), sql.load("new_devices"))
     assert problem is None, problem
+
+
+def test_continuous_trigger_processes_landed_files(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(source, landing, "db_changes", "change_id", [0, 1])
+    query = start_job(spark, "users", landing, out, max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+        land(source, landing, "db_changes", "change_id", [2, 3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.exception() is None
+    problem = diff(jobs.user_store(out).read(spark), duck(source), sql.load("user_dimension_job"))
+    assert problem is None, problem
