@@ -2,6 +2,7 @@
 from row order and partitioning."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,16 @@ def test_one_date_report_prunes_partitions(spark, odd, tmp_path):
     assert any("2026-12-12" in s and "create_date" in s for s in scans)
     assert sum("2026-12-12" in s and "logDate" in s for s in scans) == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_unseen_devices_against_brute_force(spark, odd):
+    logs = read_table(spark, odd, "app_logs")
+    cut = datetime(2026, 12, 10, 6, 30, tzinfo=timezone.utc)
+    cut_ms = int(cut.timestamp() * 1000)
+    launches = [r for r in activity.launches(logs).select("log_id", "logDate", "mid", "ts")
+                .distinct().collect()]
+    seen = {(r.logDate, r.mid) for r in launches if r.ts < cut_ms}
+    expected = sorted({(r.log_id, r.logDate, r.mid, r.ts) for r in launches
+                       if r.ts >= cut_ms and (r.logDate, r.mid) not in seen})
+    got = sorted(tuple(r) for r in activity.unseen_devices(logs, cut).collect())
+    assert got == expected
