@@ -155,20 +155,23 @@ def _sketches(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """Rows (value, node, shared, signatures) of values two texts retain."""
+    """Rows (value, node, shared, before, signatures) of values that two texts
+    retain, ``before`` being the rarer ones under which a text is indexed."""
     values = nodes.select("node", "n_shingles", F.size("sketch").alias("retained"),
                           F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     by_text = Window.partitionBy("node")
     ranked = (values.join(common, "value")
               .withColumn("place", F.row_number().over(by_text.orderBy("texts", "value")))
+              .withColumn("before", F.collect_list("value").over(
+                  by_text.orderBy("texts", "value").rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("found", F.count("*").over(by_text))
               .withColumn("shared", F.sum("texts").over(by_text)))
     # Values of no other text are the rarest and take the first places.
     least = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(least_shared(percent)))
     indexed = ranked.where(F.col("retained") - F.col("found") + F.col("place")
                            <= F.col("retained") - least + 1)
-    return (indexed.select("node", "value", "shared")
+    return (indexed.select("node", "value", "shared", "before")
             .join(nodes.drop("sketch", "doc_id"), "node"))
 
 
@@ -189,14 +192,16 @@ def _within_reach(percent: int) -> Column:
 
 
 def _across_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one inverted list that lie in different groups so far."""
+    """Pairs of one inverted list that lie in different groups so far. A pair
+    comes out of the first list that its texts share only."""
     placed = (lists.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     return (placed.alias("x").join(placed.alias("y"), (F.col("x.value") == F.col("y.value"))
                                    & (F.col("x.node") < F.col("y.node"))
                                    & (F.col("x.component") != F.col("y.component"))
-                                   & _within_reach(percent))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+                                   & _within_reach(percent)
+                                   & ~F.arrays_overlap("x.before", "y.before"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int,

@@ -6,12 +6,37 @@ result, one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import near_duplicates as duplicates
+from shoplens.llm import packing
 from shoplens.llm.common import table
+from shoplens.llm.token_files import read_token_files, write_token_files
+from shoplens.llm.tokens import with_ids_crc32
+from shoplens.session import run_dir
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near copies among all documents and mark the one to keep."""
     return duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    pieces = packing.encoded_pieces(table(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"))
+    return packing.placed(with_ids_crc32(pieces))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files and describe what they hold."""
+    path = run_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return with_ids_crc32(read_token_files(spark, path))
