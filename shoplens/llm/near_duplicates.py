@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.common import stored
+from shoplens.llm.common import stored, unused
 from shoplens.llm.graph import connected_components
 
 WORDS = 5
@@ -98,7 +98,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     Null and word-less texts have no shingles and link with nothing. Repeated
     rows each get a row; documents of equal text are linked even if they share
     an id. A null doc_id is never a component_id unless nothing else is there.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored. ``content`` (the text's xxhash64)
+    and ``component`` (the smallest one reachable) follow.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("node", F.xxhash64("text"))
@@ -128,7 +129,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
                         .otherwise(F.col("component_id")))
             .select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"),
-                               F.col("component_id").isNull()).alias("kept")))
+                               F.col("component_id").isNull()).alias("kept"),
+                    F.col("node").alias("content"), "component"))
+
+
+def distinct_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, that with the smallest
+    doc_id, all columns kept. Rows without words are no copies and stay."""
+    found = stored(near_duplicates(docs, percent, words), "groups")
+    content, doc_id = unused(docs, "content"), unused(docs, "first")
+    chosen = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("missing"), "doc_id", "content")).alias("first"))
+    chosen = chosen.select(F.col("first.doc_id").alias(doc_id), F.col("first.content").alias(content))
+    wordless = found.where("n_shingles = 0").select(F.col("content").alias(content)).distinct()
+    keyed = docs.withColumn(content, F.xxhash64(F.coalesce("text", F.lit(""))))
+    first = (keyed.join(chosen, content).where(F.col("doc_id").eqNullSafe(F.col(doc_id)))
+             .dropDuplicates(["doc_id", content]))
+    return first.select(docs.columns).union(keyed.join(wordless, content, "left_semi").select(docs.columns))
 
 
 def _sketches(rows: DataFrame, words: int) -> DataFrame:
