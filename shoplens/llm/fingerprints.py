@@ -21,15 +21,15 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-LEAST, USUAL, MOST = 16, 48, 192   # bytes of a chunk
-STRICT, LENIENT = np.uint32(0xFE000000), np.uint32(0xF0000000)  # one place in 128, in 16
+LEAST, USUAL, MOST = 8, 24, 96   # bytes of a chunk
+STRICT, LENIENT = np.uint32(0xF800), np.uint32(0xE000)  # one place in 32, in 8
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) for i in range(256)], np.uint32)
 
 
 def chunks(data: bytes) -> list[bytes]:
     """Content-defined chunks, which joined are ``data`` again."""
     rolling = GEAR[np.frombuffer(data, np.uint8)]
-    for shift in (1, 2, 4, 8, 16):  # the last 32 bytes, by doubling
+    for shift in (1, 2, 4, 8):  # the last 16 bytes, by doubling
         older = rolling[:-shift] << np.uint32(shift)
         rolling = rolling.copy()
         rolling[shift:] += older
