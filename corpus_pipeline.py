@@ -35,7 +35,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
     pieces = packing.encoded_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"))
-    return packing.placed(with_ids_crc32(pieces))
+    return packing.placed(with_ids_crc32(pieces), counted=pieces)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from shoplens.llm.common import stored
-from shoplens.llm.tokens import Encoder
+from shoplens.llm.tokens import encoder, slices
 
 CAPACITY = 2048
 
@@ -37,24 +37,22 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0,
     length.
     """
     def run(batches):
-        encode, task = Encoder(tokenizer), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         ranks = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            rows, ids = [], []
-            for at, text in enumerate(batch["text"]):
-                own = np.append(encode(text.as_py()), np.int32(end_id))
-                start, end = 0, (len(own) - 1) % capacity + 1
-                for piece in range(-(-len(own) // capacity)):
+        for batch in slices(batches):
+            ids, sizes = encoder(tokenizer, end_id).encode(batch["text"])
+            rows = []
+            for at, size in enumerate(sizes.tolist()):
+                start, end = 0, (size - 1) % capacity + 1
+                for piece in range(-(-size // capacity)):
                     rows.append((at, piece, start, end - start, ranks[end - start]))
                     ranks[end - start] += 1
                     start, end = end, end + capacity
-                ids.append(own)
-            at, piece, start, length, nth = np.array(rows, np.int64).reshape(-1, 5).T
-            values = np.concatenate([np.empty(0, np.int32), *ids])
+            at, piece, start, length, nth = np.array(rows, np.int64).T
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(at)), pa.array(piece.astype(np.int32)),
                 pa.array(start), pa.array(length),
-                pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), values),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids),
                 pa.array(np.full(len(at), task)), pa.array(nth)],
                 ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -114,10 +112,11 @@ def best_fit_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
     return np.array(sorted(slots), np.int64).reshape(-1, 4)
 
 
-def placed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def placed(pieces: DataFrame, counted: DataFrame | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pieces with ``length``, ``task`` and ``nth`` -> the same rows with
-    ``sequence_id`` and ``offset`` in place of ``task`` and ``nth``."""
-    counts = pieces.groupBy("task", "length").agg(F.count("*").alias("number"))
+    ``sequence_id`` and ``offset`` in place of ``task`` and ``nth``. If columns
+    of ``pieces`` are costly to make, ``counted`` may be the stored table."""
+    counts = (counted or pieces).groupBy("task", "length").agg(F.count("*").alias("number"))
     totals = {r["length"]: r["number"]
               for r in counts.groupBy("length").agg(F.sum("number").alias("number")).collect()}
     slots = best_fit_plan(totals, capacity)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.tokens import Encoder
+from shoplens.llm.tokens import encoder, slices
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -27,16 +27,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     in ascending order of doc_id (null ids first, equal ids by their text's
     hash). Null and empty texts are ``end_id`` alone."""
     def run(batches):
-        encode, part, start = Encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [np.append(encode(text.as_py()), np.int32(end_id)) for text in batch["text"]]
-            sizes = np.array(list(map(len, ids)), np.int64)
+        part, start = TaskContext.get().partitionId(), 0
+        for batch in slices(batches):
+            ids, sizes = encoder(tokenizer, end_id).encode(batch["text"])
             ends = np.append(0, np.cumsum(sizes))
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)),
+                batch["doc_id"], pa.array(np.full(len(sizes), part, np.int32)),
                 pa.array(start + ends[:-1]), pa.array(sizes),
-                pa.ListArray.from_arrays(ends.astype(np.int32),
-                                         np.concatenate([np.empty(0, np.int32), *ids]))],
+                pa.ListArray.from_arrays(ends.astype(np.int32), ids)],
                 ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
             start += int(ends[-1])
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -3,70 +3,104 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-MEMO = 400_000  # encoded pieces that one encoder keeps
-# All characters with the Unicode property White_Space.
-SPACE = r"\t-\r \x85\xa0  -     　"
-# No token spans the place where white space follows other text, so a text's
-# pieces, each with the white space before it, can be encoded one by one.
-PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+MEMO = 600_000          # encoded pieces that one Python worker remembers
+SLICE_BYTES = 6 << 20   # text that is encoded at a time
+CUT = "\0"
+# Two white-space characters in a row, which tokens treat in ways of their own.
+RUN = r"[\pZ\s\x0b\x{85}]{2}|\x00"
 
 
 class Encoder:
     """Encodes texts with one tokenizer file, without special tokens.
 
-    Texts repeat their words, so each distinct piece is encoded once and
-    remembered. Strings such as ``<|endoftext|>`` are ordinary text.
+    No token spans the place where white space follows other text or a mark
+    follows a letter. Texts are cut there, and since they repeat their words,
+    each distinct piece is encoded once and remembered. Strings such as
+    ``<|endoftext|>`` are ordinary text. ``end_id`` is added to each text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         # Spark runs one task per core; more threads would only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids = np.empty(1 << 16, np.int32)
-        self.first = np.zeros(1 << 16, np.int64)
-        self.length = np.zeros(1 << 16, np.int64)
-        self.used = 0
-
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, one in zip(pieces, self.tokenizer.encode_batch(pieces, add_special_tokens=False),
-                              strict=True):
-            place, ids = len(self.place), one.ids
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            if place == len(self.first):
-                self.first = np.resize(self.first, 2 * place)
-                self.length = np.resize(self.length, 2 * place)
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.first[place], self.length[place] = self.used, len(ids)
-            self.used += len(ids)
-            self.place[piece] = place
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        pieces = PIECES.findall(text or "")
-        if len(self.place) > MEMO:
-            self._forget()
-        new = set(pieces).difference(self.place)
-        if new:
-            self._learn(list(new))
-        places = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
-        lengths = self.length[places]
+        self.ids = np.full(1 << 16, end_id, np.int32)
+        # Where each piece's ids begin; the first piece is the end of a text.
+        self.begin = np.zeros(1 << 16, np.int64)
+        self.begin[1] = 1
+        self.pieces = 1
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        places = np.fromiter((self.place.get(p, -1) for p in pieces), np.int64, len(pieces))
+        missing = np.flatnonzero(places < 0)
+        if not len(missing):
+            return places
+        new = [pieces[i] for i in missing]
+        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+        ends = self.begin[self.pieces] + np.cumsum(list(map(len, found)))
+        last = self.pieces + len(new)
+        self.ids = _room(self.ids, int(ends[-1]))
+        self.begin = _room(self.begin, last + 1)
+        self.ids[self.begin[self.pieces]:ends[-1]] = [i for ids in found for i in ids]
+        self.begin[self.pieces + 1:last + 1] = ends
+        places[missing] = np.arange(self.pieces, last)
+        if len(self.place) < MEMO:  # else the next call writes over them
+            self.place.update(zip(new, range(self.pieces, last), strict=True))
+            self.pieces = last
+        return places
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and each text's number."""
+        texts = texts.fill_null("")
+        runs = pc.match_substring_regex(texts, RUN)
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", CUT + " "), "\n", CUT + "\n")
+        cut = pc.replace_substring_regex(cut, r"(\pL)([[:punct:]])", rf"\1{CUT}\2")
+        split = pc.split_pattern(cut, CUT)
+        if runs.true_count:  # these texts are encoded whole
+            whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+            split = pc.if_else(runs, whole, split)
+        pieces = split.flatten().dictionary_encode()
+        places = self._places(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        counts = pc.list_value_length(split).to_numpy()
+        places = np.insert(places, np.cumsum(counts), 0)
+        begins = self.begin[places]
+        lengths = self.begin[places + 1] - begins
         ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.arange(total) + np.repeat(self.first[places] - ends + lengths, lengths)]
+        ids = self.ids[np.arange(lengths.sum()) + np.repeat(begins - ends + lengths, lengths)]
+        return ids, np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0)
+
+
+def _room(values: np.ndarray, size: int) -> np.ndarray:
+    return np.resize(values, max(size, 2 * len(values))) if size > len(values) else values
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str, end_id: int) -> Encoder:
+    """An encoder that the Python worker keeps for its later tasks."""
+    return Encoder(path, end_id)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for first, last in zip(edges, edges[1:]):
+            if last > first:
+                yield batch.slice(first, last - first)
 
 
 def with_ids_crc32(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 from glob import glob
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -29,15 +30,18 @@ def plain(path):
 
 @pytest.fixture(scope="module")
 def encoders():
-    return [(Encoder(path), plain(path)) for path in FILES]
+    return [(Encoder(path, 7), plain(path)) for path in FILES]
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.one_of(st.characters(exclude_categories=["Cs"]),
-                              st.sampled_from(" \n\t\r  \x1c'stmA1.,́")), max_size=60))
-def test_pieces_encode_like_the_whole_text(encoders, text):
-    for encode, whole in encoders:
-        assert encode(text).tolist() == whole(text)
+@given(texts=st.lists(st.one_of(st.none(), st.text(st.one_of(
+    st.characters(exclude_categories=["Cs"]),
+    st.sampled_from(" \n\t\r\x85\xa0\u3000\x1c'stmA1.,!\u0301")), max_size=60)), min_size=1, max_size=5))
+def test_pieces_encode_like_the_whole_text(encoders, texts):
+    for encoder, whole in encoders:
+        ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [
+            whole(text) + [7] for text in texts]
 
 
 def test_packing_keeps_every_id_in_gapless_sequences(spark):
