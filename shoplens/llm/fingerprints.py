@@ -98,7 +98,7 @@ def fingerprints_with_next(docs: DataFrame) -> DataFrame:
     heads = (rows.groupBy("range").agg(F.max(F.struct("doc_id", "tie")).alias("first"))
              .withColumn("to", F.coalesce(F.lag("range").over(downwards),
                                           F.min("range").over(Window.partitionBy()))))
-    head = (rows.join(heads, "range").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    head = (rows.join(F.broadcast(heads), "range").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                                             & (F.col("tie") == F.col("first.tie")))
             .dropDuplicates(["range"])
             .select("doc_id", "text", "tie", F.col("to").alias("range"), F.lit(True).alias("after")))
