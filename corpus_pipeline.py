@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplens.llm import decontamination, near_duplicates, packing, queries
 from shoplens.llm.common import stored, table, unused
 from shoplens.llm.quality import with_quality
-from shoplens.llm.tokens import with_ids_crc32
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
     pieces = packing.encoded_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"))
-    return packing.placed(with_ids_crc32(pieces), counted=pieces)
+    return packing.placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 STAGES = [

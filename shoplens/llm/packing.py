@@ -29,7 +29,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0,
                    capacity: int = CAPACITY) -> DataFrame:
     """``docs`` (doc_id, text) -> a stored table of pieces: ``doc_id``,
     ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids``.
+    and ``ids``, little-endian unsigned 32-bit numbers.
 
     A document is its ids and ``end_id``; null and empty texts are that id
     alone. Only documents longer than ``capacity`` are cut; all their pieces
@@ -52,12 +52,13 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0,
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(at)), pa.array(piece.astype(np.int32)),
                 pa.array(start), pa.array(length),
-                pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids),
+                pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(
+                    np.append(0, 4 * np.cumsum(length)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
                 pa.array(np.full(len(at), task)), pa.array(nth)],
                 ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, "
+        run, f"doc_id {kind}, piece int, start long, length long, ids binary, "
              "task long, nth long"), "pieces")
 
 
@@ -112,11 +113,10 @@ def best_fit_plan(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
     return np.array(sorted(slots), np.int64).reshape(-1, 4)
 
 
-def placed(pieces: DataFrame, counted: DataFrame | None = None, capacity: int = CAPACITY) -> DataFrame:
+def placed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Pieces with ``length``, ``task`` and ``nth`` -> the same rows with
-    ``sequence_id`` and ``offset`` in place of ``task`` and ``nth``. If columns
-    of ``pieces`` are costly to make, ``counted`` may be the stored table."""
-    counts = (counted or pieces).groupBy("task", "length").agg(F.count("*").alias("number"))
+    ``sequence_id`` and ``offset`` in place of ``task`` and ``nth``."""
+    counts = pieces.groupBy("task", "length").agg(F.count("*").alias("number"))
     totals = {r["length"]: r["number"]
               for r in counts.groupBy("length").agg(F.sum("number").alias("number")).collect()}
     slots = best_fit_plan(totals, capacity)
@@ -145,4 +145,5 @@ def sequences(pieces: DataFrame) -> DataFrame:
     """Placed pieces with their ids -> ``sequence_id`` and its ``ids``."""
     return (pieces.groupBy("sequence_id")
             .agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-            .select("sequence_id", F.flatten("parts.ids").alias("ids")))
+            .select("sequence_id", F.aggregate(
+                "parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part["ids"])).alias("ids")))

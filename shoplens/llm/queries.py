@@ -54,7 +54,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     pieces = packing.encoded_pieces(table(spark, folder, "documents"),
                                     tokenizer_file("byte_bpe_50k.json"))
-    return packing.placed(with_ids_crc32(pieces), counted=pieces)
+    return packing.placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:

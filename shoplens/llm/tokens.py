@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-MEMO = 600_000          # encoded pieces that one Python worker remembers
-SLICE_BYTES = 6 << 20   # text that is encoded at a time
+MEMO = 300_000          # encoded pieces that one Python worker remembers
+SLICE_BYTES = 4 << 20   # text that is encoded at a time
 CUT = "\0"
 # Two white-space characters in a row, which tokens treat in ways of their own.
 RUN = r"[\pZ\s\x0b\x{85}]{2}|\x00"
@@ -35,6 +36,10 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # What a space before a word and a capital become before the merges.
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(" a"))
+        self.space = "".join(part for part, _ in parts).removesuffix("a")
+        self.lower = self._normal("A") == "a"
         self.place: dict[str, int] = {}
         self.ids = np.full(1 << 16, end_id, np.int32)
         # Where each piece's ids begin; the first piece is the end of a text.
@@ -42,18 +47,38 @@ class Encoder:
         self.begin[1] = 1
         self.pieces = 1
 
+    def _normal(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+
+    def _encoded(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece. Words of ASCII letters need no more than the
+        model's merges, which takes half the time."""
+        found: list[list[int]] = [[]] * len(pieces)
+        merge, space, lower, others = self.tokenizer.model.tokenize, self.space, self.lower, []
+        for i, piece in enumerate(pieces):
+            word = piece[1:] if piece[:1] == " " else piece
+            if word.isascii() and word.isalpha():
+                found[i] = [token.id for token in merge(
+                    (space if word is not piece else "") + (word.lower() if lower else word))]
+            else:
+                others.append(i)
+        encoded = self.tokenizer.encode_batch([pieces[i] for i in others], add_special_tokens=False)
+        for i, one in zip(others, encoded, strict=True):
+            found[i] = one.ids
+        return found
+
     def _places(self, pieces: list[str]) -> np.ndarray:
         places = np.fromiter((self.place.get(p, -1) for p in pieces), np.int64, len(pieces))
         missing = np.flatnonzero(places < 0)
         if not len(missing):
             return places
         new = [pieces[i] for i in missing]
-        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        ends = self.begin[self.pieces] + np.cumsum(list(map(len, found)))
+        found = self._encoded(new)
+        ends = self.begin[self.pieces] + np.cumsum([len(ids) for ids in found])
         last = self.pieces + len(new)
         self.ids = _room(self.ids, int(ends[-1]))
         self.begin = _room(self.begin, last + 1)
-        self.ids[self.begin[self.pieces]:ends[-1]] = [i for ids in found for i in ids]
+        self.ids[self.begin[self.pieces]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32)
         self.begin[self.pieces + 1:last + 1] = ends
         places[missing] = np.arange(self.pieces, last)
         if len(self.place) < MEMO:  # else the next call writes over them

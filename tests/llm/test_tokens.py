@@ -52,7 +52,8 @@ def test_packing_keeps_every_id_in_gapless_sequences(spark):
     pieces = encoded_pieces(docs, FILES[0])
     result = placed(pieces)
     whole = plain(FILES[0])
-    rows = result.orderBy("doc_id", "piece").collect()
+    rows = [r.asDict() | {"ids": np.frombuffer(r["ids"], "<u4").tolist()}
+            for r in result.orderBy("doc_id", "piece").collect()]
     by_doc, by_sequence = {}, {}
     for r in rows:
         assert r["start"] == len(by_doc.setdefault(r["doc_id"], []))
@@ -67,7 +68,7 @@ def test_packing_keeps_every_id_in_gapless_sequences(spark):
             end += len(ids)
         assert end <= 2048
     assert len(by_sequence) <= 1.03 * sum(map(len, by_doc.values())) / 2048 + 1
-    assert {r["sequence_id"]: r["ids"] for r in sequences(result).collect()} == {
+    assert {r["sequence_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in sequences(result).collect()} == {
         k: [i for _, ids in sorted(parts) for i in ids] for k, parts in by_sequence.items()}
 
 
