@@ -163,7 +163,8 @@ def fit_block_classifier(pages: DataFrame, sample: int = SAMPLE_PAGES, strength:
     """Weights of the features, fitted on blocks whose elements say what they
     are, on ``sample`` pages first by a hash of their id. ``strength`` holds
     the weights near ``PRIOR`` where there are few such blocks."""
-    chosen = pages.select("html", F.xxhash64("page_id").alias("order")).orderBy("order").limit(sample)
+    ids = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(sample).distinct()
+    chosen = pages.join(F.broadcast(ids), "page_id").select("html")
 
     def run(batches):
         for batch in batches:

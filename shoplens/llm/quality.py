@@ -81,19 +81,21 @@ class QualityModel:
         return measure
 
 
-def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on ``labelled`` (doc_id, text, quality 0 or 1; others are ignored).
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
+    """Fit on ``docs`` (doc_id, text) that have ``labels`` (doc_id, quality 0 or
+    1; others are ignored).
 
     At most ``sample`` documents of each kind are used, those first by a hash
     of their id: even hashes fill the dictionaries, odd ones calibrate.
     """
-    ids = labelled.where("quality in (0, 1)").select(
+    ids = labels.where("quality in (0, 1)").select(
         "doc_id", "quality", F.xxhash64("doc_id").alias("order")).distinct()
     chosen = None
     for kind in (0, 1):
         some = ids.where(F.col("quality") == kind).orderBy("order").limit(sample)
         chosen = some if chosen is None else chosen.union(some)
-    texts = labelled.select("doc_id", "text").join(chosen, "doc_id")
+    # Twice the sample at most, so the texts stay where they are.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def openings(batches):
         patterns = _Patterns()

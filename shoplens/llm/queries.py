@@ -42,7 +42,7 @@ def held_out(doc_id: str = "doc_id"):
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Fitted on the folder's labelled documents that are not held out."""
     labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    return fit_quality(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(table(spark, folder, "documents"), labels)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
