@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Holds the raw text of an element the parser rejects.
-BAD = "_bad"
-
 # Parser options that keep Spark's JSON reader to standard JSON (no single
 # quotes, no NaN/Infinity, no leading zeros, no raw control characters).
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-          "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD}
+          "mode": "PERMISSIVE"}
+
+# Filled when the text between braces does not parse as one value.
+_BROKEN = "_broken"
 
 # JSON whitespace.
 _WS = " \t\r\n"
@@ -27,8 +27,7 @@ def parse_object(text: Column, names: list[str]) -> Column:
     object makes the whole array malformed, which the parser reports as
     null. So one parse both validates the text and extracts the fields.
     """
-    element = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                           + [T.StructField(BAD, T.StringType())])
+    element = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element), STRICT)
 
 
@@ -60,12 +59,18 @@ def is_object(parsed: Column, text: Column) -> Column:
 
     Beyond a clean parse of exactly one element, the text must open and
     close with braces (JSON whitespace aside), which rules out a bare array
-    or scalar and a stray closing bracket after the object.
+    or scalar. A closing bracket can end the array early and hide what
+    follows, as in ``{"a":1}]junk}``; a text that has one must also parse as
+    the value of a key.
     """
+    kind = T.StructType([T.StructField("k", T.StringType()), T.StructField(_BROKEN, T.StringType())])
+    as_value = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), kind,
+                           {**STRICT, "columnNameOfCorruptRecord": _BROKEN})
     trimmed = F.trim(text, F.lit(_WS))
     return F.coalesce(
         parsed.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
-        & F.get(parsed, 0)[BAD].isNull() & trimmed.startswith("{") & trimmed.endswith("}"),
+        & trimmed.startswith("{") & trimmed.endswith("}")
+        & (~text.contains("]") | as_value[_BROKEN].isNull()),
         F.lit(False))
 
 

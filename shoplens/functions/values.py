@@ -13,9 +13,9 @@ DATE_FORMAT = "yyyy-MM-dd"
 PHONE_MASK = "*******"
 
 # A plain decimal number: optional minus, digits, optional fraction.
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def epoch_millis(ts: Column) -> Column:
@@ -52,7 +52,7 @@ def money(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Text as an int when it is a whole number, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def mask_phone(tel: Column) -> Column:

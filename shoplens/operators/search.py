@@ -131,9 +131,10 @@ def search_page(hits: DataFrame, requests: DataFrame, salts: int = PAGE_SALTS) -
     """The requested page of each request's hits sorted by
     ``order_detail_id``: ``request_id``, ``rank`` within the page and
     ``order_detail_id``; a page past the end gives no rows."""
+    page_no = F.col("page_no").cast("long")
     req = valid_requests(requests).select(
-        "request_id", ((F.col("page_no") - 1) * F.col("page_size")).alias("_lo"),
-        (F.col("page_no") * F.col("page_size")).alias("_hi"))
+        "request_id", ((page_no - 1) * F.col("page_size")).alias("_lo"),
+        (page_no * F.col("page_size")).alias("_hi"))
     ranked = hits.select("request_id", "order_detail_id").join(req, "request_id")
     order = F.asc("order_detail_id")
     salt = F.pmod(F.xxhash64("order_detail_id"), F.lit(salts))

@@ -41,27 +41,11 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
     return logs.decoded_events(_logs(spark, root))
 
 
-def stamped_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The log collector's routed, stamped logs."""
-    return logs.stamped_logs(_logs(spark, root))
-
-
 def log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Received logs whose body is not a JSON object."""
     return logs.rejected_logs(_logs(spark, root))
 
 
-def first_launches(spark: SparkSession, root: str) -> DataFrame:
-    """The daily-active-device rows computed from the whole log."""
-    return activity.dau_rows(activity.first_launches(_logs(spark, root)))
-
-
-def arrival_first_launches(spark: SparkSession, root: str) -> DataFrame:
-    """Daily-active-device rows keeping the first launch to land."""
-    return activity.arrival_first_launches(_logs(spark, root)).select(
-        "logDate", "mid", "uid", "appid", "area", "os", "ch", "type", "vs", "logHour", "ts")
-
-
 def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Active devices per day."""
     return activity.dau_by_day(activity.first_launches(_logs(spark, root)))
@@ -110,11 +94,6 @@ def coupon_alert_windows(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_windows(_logs(spark, root)).drop("ts")
 
 
-def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts thinned to one per device and minute."""
-    return alerts.coupon_alerts(_logs(spark, root))
-
-
 def coupon_abuse_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts named in coupon-abuse alerts, with alert and device counts."""
     return alerts.abused_accounts(alerts.coupon_alerts(_logs(spark, root)))
@@ -132,11 +111,6 @@ def after_images(spark: SparkSession, root: str) -> DataFrame:
     return changes.after_images(_changes(spark, root))
 
 
-def captured_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Routed order, line and user change rows with their topic."""
-    return changes.captured_changes(_changes(spark, root))
-
-
 def change_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Routed change rows that cannot be used, with the reason."""
     return changes.change_rejects(_changes(spark, root))
@@ -170,18 +144,8 @@ def decode_users(spark: SparkSession, root: str) -> DataFrame:
     return changes.decode_users(_changes(spark, root))
 
 
-def latest_users(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every user."""
-    return changes.latest_users(_changes(spark, root))
-
-
 # Orders --------------------------------------------------------------------
 
-def order_table(spark: SparkSession, root: str) -> DataFrame:
-    """The order table computed from the whole change log."""
-    return orders.order_table(_changes(spark, root))
-
-
 def order_amount_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Orders and gross amount per creation day."""
     return orders.order_amount_by_day(orders.order_table(_changes(spark, root)))
@@ -224,11 +188,6 @@ def unjoined_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return sales.unjoined_lines(sales.latest_order_heads(db), sales.latest_lines(db))
 
 
-def sale_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Wide sale rows from the whole change log."""
-    return sales.sale_detail(_changes(spark, root))
-
-
 # Search --------------------------------------------------------------------
 
 def _hits(spark: SparkSession, root: str, sale_rows: DataFrame | None = None):

@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     # A JSON object that repeats a key keeps the last value, in maps as in
     # structs, instead of failing the task.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.schemas import TABLES
+from shoplens.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,26 +13,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str,
+               partitions: int | None = None) -> DataFrame:
     """Scan one raw table with its declared schema; filters and projections
     applied later reach the Parquet scan.
 
-    A scan splits by file and row group. When a table is so small that the
-    scan yields fewer tasks than the cluster runs at once (one file with one
-    row group is a single task), its rows are spread round-robin over that
-    many partitions so that decoding uses every core. A large table already
-    has more scan tasks than cores and is returned untouched.
+    The session gets the settings that the jobs rely on (UTC days among
+    them), also when the caller built it. A scan splits by file and row group;
+    for a table written as one group, ``partitions`` deals its rows out anew.
     """
-    return spread(spark.read.schema(TABLES[name]).parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over as many partitions as the cluster runs
-    tasks at once, when the frame has fewer; otherwise return it as is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    configure(spark)
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return rows.repartition(partitions) if partitions else rows
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -42,6 +35,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     receiving files; either way new files become new micro-batches, oldest
     first.
     """
+    configure(spark)
     reader = spark.readStream.schema(TABLES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -19,7 +19,7 @@ from shoplens.functions.values import age_in_years, real_date, utc_day
 from shoplens.operators import activity, alerts, changes, sales
 from shoplens.plans import jobs
 from shoplens.schemas import ALERT_COLUMNS, SALE_COLUMNS
-from shoplens.sinks.keyed import LIVE, KeyedTable
+from shoplens.sinks.keyed import BATCH, LIVE, KeyedTable
 
 VERSION = "_version"
 EVENT_COLUMNS = ["log_id", "mid", "uid", "evid", "itemid", "ts", "slot", "day"]
@@ -225,12 +225,14 @@ def update_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int
     decoded = activity.launches(app_logs).persist()
     try:
         launches = decoded.select("log_id", "logDate", "mid").distinct()
-        seen = dau.current(spark, launches.select("logDate", "mid"))
+        seen = dau.raw(spark, with_batch=True)
         if seen is None:
             after = F.count(F.lit(1))
             counted = launches
         else:
-            counted = launches.join(seen.select("logDate", "mid", F.lit(True).alias("_seen")),
+            # A replayed batch is compared with the other batches only.
+            others = seen.where(F.col(BATCH) != int(batch_id)).select("logDate", "mid").distinct()
+            counted = launches.join(others.withColumn("_seen", F.lit(True)),
                                     ["logDate", "mid"], "left")
             after = F.count_if(F.col("_seen").isNull())
         counts = counted.agg(F.count(F.lit(1)).alias("before"), after.alias("after")).select(

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import activity
 from shoplens.plans import jobs
 from shoplens.sinks.keyed import KeyedTable
-from shoplens.sources.tables import read_stream, spread
+from shoplens.sources.tables import read_stream
 from shoplens.streaming import incremental
 
 # The dashboard's refresh interval, and the trigger of the continuous jobs.
@@ -50,15 +50,13 @@ def write_arrival_dau(spark: SparkSession, app_logs: DataFrame, out: str,
 def with_persisted_batch(handler: Handler, tables: list[TableOf] | None = None,
                          compact_every: int | None = None) -> Handler:
     """Run ``handler`` on a persisted copy of the micro-batch, since the
-    handlers read their input more than once (several outputs). A batch
-    from few files is first spread over the cluster's task slots.
+    handlers read their input more than once (several outputs).
 
     With ``compact_every``, every that many micro-batches the job's own
     ``tables`` are compacted after the merge, which bounds the number of
     batch folders a read has to list.
     """
     def run(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
-        batch = spread(batch)
         batch.persist()
         try:
             handler(spark, batch, out, batch_id)

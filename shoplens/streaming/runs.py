@@ -10,8 +10,11 @@ streaming.jobs.start_all`.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from shoplens.operators import orders
 from shoplens.plans import jobs, reports
@@ -91,16 +94,52 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_all_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Start every streaming job, let each catch up with what has landed,
-    and report per job its micro-batches and input rows."""
-    out = run_dir(spark, "all-jobs")
-    queries = start_all(spark, root, out, available_now=True)
-    run_to_end(queries)
-    rows = [(q.name, len(q.recentProgress),
-             sum(int(p.get("numInputRows", 0)) for p in q.recentProgress)) for q in queries]
+    """Start every job as a continuous query with the five-second trigger, let
+    each catch up with what has landed, stop them, and report per job the
+    micro-batches and input rows of the whole run."""
+    counts = _Counts()
+    spark.streams.addListener(counts)
+    queries = start_all(spark, root, run_dir(spark, "all-jobs"))
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+        # Events arrive in order, each query's last being its end.
+        counts.wait(len(queries))
+        spark.streams.removeListener(counts)
+    rows = [(q.name, *counts.seen.get(str(q.runId), (0, 0))) for q in queries]
     return spark.createDataFrame(rows, "job string, micro_batches int, input_rows bigint")
 
 
+class _Counts(StreamingQueryListener):
+    """Micro-batches with input and their rows, by run. A query itself only
+    remembers its latest progress."""
+
+    def __init__(self):
+        self.seen: dict[str, tuple[int, int]] = {}
+        self.ended = threading.Semaphore(0)
+
+    def wait(self, queries: int, seconds: float = 60) -> None:
+        for _ in range(queries):
+            self.ended.acquire(timeout=seconds)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        if event.progress.numInputRows:
+            batches, rows = self.seen.get(str(event.progress.runId), (0, 0))
+            self.seen[str(event.progress.runId)] = (batches + 1, rows + event.progress.numInputRows)
+
+    def onQueryTerminated(self, event):
+        self.ended.release()
+
+
 def compact_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Fill the keyed tables with the batch jobs in two batches (launches
     and changes before and after the middle of the month), compact every

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import fields, is_object, with_key, with_parsed
+from shoplens.functions.json import fields, is_object, parse_object, with_key, with_parsed
 from shoplens.functions.text import distinct_tokens, tokens
 from shoplens.functions.values import (age_in_years, mask_phone, money, real_date,
                                        real_date_time, share_pct, whole_number)
@@ -99,3 +99,20 @@ def test_share_and_age(spark):
     got = [r.a for r in ages.select(age_in_years(F.to_date("b"), F.to_date("d")).alias("a"))
            .collect()]
     assert got == [26, 0, 0]
+
+
+def test_object_check_sees_past_brackets_and_any_key(spark):
+    # Bodies made up for the test, some deliberately broken.
+    good = ['{"_bad":"x","a":1}', '{"a":[1,{"b":[]}]}', ' {"a":"]"} ', '{"n":{"k":1,"k":2}}']
+    bad = ['{"a":1}]junk}', '{"a":1}]', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":[1}', '{"a":1']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    parsed = parse_object(F.col("t"), ["a"])
+    rows = df.select(is_object(parsed, F.col("t")), with_key(F.col("t"), "ts", F.lit(5)).alias("v")).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert all(r["v"] for r in rows[:len(good)])
+
+
+def test_numbers_before_a_line_feed_are_not_plain(spark):
+    df = spark.createDataFrame([("12.50\n", "7\n"), ("12.50", "7")], "m string, n string")
+    rows = df.select(money(F.col("m")), whole_number(F.col("n"))).collect()
+    assert [tuple(r) for r in rows][0] == (None, None) and rows[1][1] == 7
