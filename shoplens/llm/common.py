@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoplens.session import run_dir
 
+SLICE_BYTES = 2 << 20
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
@@ -30,3 +37,17 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, so that what
+    a Python worker makes of a batch stays small; a longer text is one batch."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for first, last in zip(edges, edges[1:]):
+            if last > first:
+                yield batch.slice(first, last - first)
+        # Workers live on between tasks; their unused memory should not.
+        pa.default_memory_pool().release_unused()

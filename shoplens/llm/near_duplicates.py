@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.common import stored, unused
+from shoplens.llm.common import slices, stored, unused
 from shoplens.llm.graph import connected_components
 
 WORDS = 5
@@ -37,7 +37,7 @@ PERCENT = 85
 SKETCH = 64
 WORDS_PER_SIGNATURE = 8  # 64-bit words
 SAMPLED = 16             # the second signature takes one shingle in so many
-MEMO = 500_000           # word hashes kept by a Python worker
+MEMO = 150_000           # word hashes kept by a Python worker
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,7 +152,7 @@ def _sketches(rows: DataFrame, words: int) -> DataFrame:
     """Per document: node, doc_id, set size, sketch and the two signatures."""
     def run(batches):
         shingles_of = ShingleHasher(words)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles_of(text.as_py()) for text in batch["text"]]
             kept = [s[:SKETCH].view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
@@ -238,7 +238,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int
 
     def run(batches):
         shingles_of = ShingleHasher(words)
-        for batch in batches:
+        for batch in slices(batches, "text_a"):
             keep = []
             for one, other in zip(batch["text_a"], batch["text_b"], strict=True):
                 p, q = shingles_of(one.as_py()), shingles_of(other.as_py())

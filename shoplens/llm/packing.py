@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from shoplens.llm.common import stored
-from shoplens.llm.tokens import encoder, slices
+from shoplens.llm.common import slices, stored
+from shoplens.llm.tokens import encoder
 
 CAPACITY = 2048
 

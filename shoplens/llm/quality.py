@@ -22,12 +22,14 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shoplens.llm.common import slices
+
 SAMPLE = 3000           # labelled documents of each kind that a model is fitted on
 DICTIONARY_BYTES = 60_000
 SEGMENT = 64            # characters of the pattern
 SEGMENTS_PER_TEXT = 4   # that one text adds to a dictionary
 LEVEL = 12
-MEMO = 400_000
+MEMO = 100_000
 WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -136,7 +138,7 @@ def with_difference(docs: DataFrame, model: QualityModel, column: str = "differe
     """``docs`` with the difference of its whole ``text`` as a last column."""
     def run(batches):
         measure = model.difference()
-        for batch in batches:
+        for batch in slices(batches):
             values = pa.array([measure(t.as_py()) for t in batch["text"]], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, column])
     return docs.mapInArrow(run, StructType([*docs.schema, StructField(column, DoubleType())]))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -15,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-MEMO = 300_000          # encoded pieces that one Python worker remembers
-SLICE_BYTES = 4 << 20   # text that is encoded at a time
+MEMO = 200_000          # encoded pieces that one Python worker remembers
 CUT = "\0"
 # Two white-space characters in a row, which tokens treat in ways of their own.
 RUN = r"[\pZ\s\x0b\x{85}]{2}|\x00"
@@ -117,17 +115,6 @@ def encoder(path: str, end_id: int) -> Encoder:
     return Encoder(path, end_id)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-        for first, last in zip(edges, edges[1:]):
-            if last > first:
-                yield batch.slice(first, last - first)
-
-
 def with_ids_crc32(df: DataFrame) -> DataFrame:
     """Replace the list column ``ids`` by ``ids_crc32``, the unsigned crc32 of
     the ids as little-endian unsigned 32-bit integers."""
