@@ -135,17 +135,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
 def distinct_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """One row of ``docs`` for each group of near copies, that with the smallest
-    doc_id, all columns kept. Rows without words are no copies and stay."""
+    doc_id, all columns kept. Texts without words are no copies of each other;
+    of rows with the same id and text one stays."""
     found = stored(near_duplicates(docs, percent, words), "groups")
     content, doc_id = unused(docs, "content"), unused(docs, "first")
-    chosen = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("missing"), "doc_id", "content")).alias("first"))
+    # Texts without words are groups of their own for each id.
+    alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "content"))
+    chosen = found.groupBy("component", alone.alias("alone")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "content")).alias("first"))
     chosen = chosen.select(F.col("first.doc_id").alias(doc_id), F.col("first.content").alias(content))
-    wordless = found.where("n_shingles = 0").select(F.col("content").alias(content)).distinct()
-    keyed = docs.withColumn(content, F.xxhash64(F.coalesce("text", F.lit(""))))
-    first = (keyed.join(chosen, content).where(F.col("doc_id").eqNullSafe(F.col(doc_id)))
-             .dropDuplicates(["doc_id", content]))
-    return first.select(docs.columns).union(keyed.join(wordless, content, "left_semi").select(docs.columns))
+    # Joined and told apart by content, so that texts are shuffled once.
+    return (docs.withColumn(content, F.xxhash64(F.coalesce("text", F.lit("")))).join(chosen, content)
+            .where(F.col("doc_id").eqNullSafe(F.col(doc_id)))
+            .dropDuplicates([content, "doc_id"]).select(docs.columns))
 
 
 def _sketches(rows: DataFrame, words: int) -> DataFrame:

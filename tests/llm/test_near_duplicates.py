@@ -3,7 +3,7 @@
 import random
 import re
 
-from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.near_duplicates import distinct_documents, near_duplicates
 
 
 def shingle_set(text):
@@ -58,7 +58,7 @@ def test_groups_equal_brute_force(spark):
     rows = invented_documents()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows],
                                  "doc_id long, text string, node string").repartition(5)
-    found = sorted(tuple(r) for r in near_duplicates(docs).collect())
+    found = sorted(tuple(r)[:4] for r in near_duplicates(docs).collect())
     assert found == brute_force(rows)
     assert len({r[2] for r in found}) < len(found) - 20
 
@@ -66,7 +66,7 @@ def test_groups_equal_brute_force(spark):
 def test_repeated_rows_and_null_ids_stay(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "q"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = sorted(map(tuple, near_duplicates(docs).collect()), key=str)
+    found = sorted((tuple(r)[:4] for r in near_duplicates(docs).collect()), key=str)
     assert found == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False),
                             (None, 1, None, True), (3, 0, 3, True)], key=str)
 
@@ -74,3 +74,13 @@ def test_repeated_rows_and_null_ids_stay(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (None, "A b c d e f"), (None, "q"),
+            (3, None), (4, ""), (4, " "), (5, "a b  c d e f")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, content string, first int")
+    kept = distinct_documents(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(1, "a b c d e f"), (1, "other words"), (None, "q"), (3, None), (4, ""), (4, " ")], key=str)
