@@ -56,5 +56,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"))
-    return files.join(begins, "part").select(
+    return files.join(F.broadcast(begins), "part").select(
         "doc_id", (F.col("begin") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")

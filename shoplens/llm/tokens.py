@@ -122,8 +122,9 @@ def with_ids_crc32(df: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            sums = [zlib.crc32(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes())
-                    for x in batch["ids"]]
+            data = memoryview(batch["ids"].flatten().to_numpy().astype("<u4", copy=False)).cast("B")
+            ends = np.append(0, 4 * np.cumsum(pc.list_value_length(batch["ids"]).to_numpy(), dtype=np.int64))
+            sums = [zlib.crc32(data[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in others), pa.array(sums, pa.int64())], [*others, "ids_crc32"])
     schema = StructType([df.schema[c] for c in others] + [StructField("ids_crc32", LongType())])
