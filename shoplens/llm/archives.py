@@ -150,7 +150,8 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("Content-Type", F.col("content_type")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
     (records.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", WARC_END).option("compression", "gzip").text(path))
+     .write.option("lineSep", WARC_END).option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
