@@ -190,3 +190,11 @@ def latest_users(db_changes: DataFrame) -> DataFrame:
     with ``version_at``. Deletes are ignored, so deleted users stay."""
     latest = latest_per_id(user_versions(db_changes, dedup=False), USER_COLUMNS)
     return latest.select(*USER_COLUMNS, F.col("executed_at").alias("version_at"))
+
+
+def identified_rows(db_changes: DataFrame) -> DataFrame:
+    """Inserted, updated and deleted rows of every table with their ``id``,
+    null where the image is no JSON object or names none. Copies are kept."""
+    rows = _parsed(change_rows(db_changes, F.col("op").isin("INSERT", "UPDATE", "DELETE"), dedup=False), ["id"])
+    return rows.select("change_id", "pos", "executed_at", "table_name", "op", "image",
+                       F.when(F.col("_object") & (F.col("_p.id") != ""), F.col("_p.id")).alias("id"))

@@ -10,7 +10,7 @@ share of orders is a skewed key there, which adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.values import age_in_years, date_part, real_date
@@ -119,3 +119,29 @@ def sale_detail(db_changes: DataFrame) -> DataFrame:
     """The wide sale table from the whole change log, with current users."""
     sales = sale_rows(latest_order_heads(db_changes), latest_lines(db_changes))
     return with_users(sales, latest_users(db_changes))
+
+
+def daily_product_sales(db_changes: DataFrame) -> DataFrame:
+    """Per creation day of the order and product: orders, pieces, amount and
+    the product's place among the day's by pieces.
+
+    A place is one more than the number of products with more pieces. These
+    are summed over the day's distinct piece counts, which are far fewer than
+    its products.
+    """
+    lines = latest_lines(db_changes).where("sku_id <> ''").select(
+        "order_id", "sku_id", "sku_name", "sku_num",
+        (F.col("order_price") * F.col("sku_num")).alias("value"))
+    days = latest_order_heads(db_changes).select(
+        F.col("id").alias("order_id"), date_part(F.col("create_time")).alias("create_date"))
+    sold = lines.join(days, "order_id").groupBy("create_date", "sku_id").agg(
+        F.min("sku_name").alias("sku_name"), F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("sku_num"), F.lit(0)).alias("pieces"),
+        F.sum("value").cast("decimal(28,2)").alias("amount"))
+    more = Window.partitionBy("create_date").orderBy(F.desc("pieces")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    places = (sold.groupBy("create_date", "pieces").agg(F.count(F.lit(1)).alias("products"))
+              .select("create_date", "pieces", (F.coalesce(F.sum("products").over(more), F.lit(0)) + 1)
+                      .cast("int").alias("place")))
+    return sold.join(places, ["create_date", "pieces"]).select(
+        "create_date", "sku_id", "sku_name", "orders", "pieces", "amount", "place")

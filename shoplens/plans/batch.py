@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, changes, logs, orders, sales, search
+from shoplens.operators import (activity, alerts, changes, engagement, logs, orders, payments, sales,
+                                search)
 from shoplens.sources.tables import read_table
 
 # Incremental-load cut used when none is given: launches received before it
@@ -230,3 +231,32 @@ def search_page(spark: SparkSession, root: str) -> DataFrame:
     """Per search, the requested page of hits."""
     hits, requests = _hits(spark, root)
     return search.search_page(hits, requests)
+
+
+# Engagement, products and payments -------------------------------------------
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each day's new devices come back on later days."""
+    return engagement.device_retention(_logs(spark, root))
+
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's visits, parted by pauses of over half an hour."""
+    return engagement.sessions(_logs(spark, root))
+
+
+def daily_account_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per day from any activity to an order."""
+    return engagement.account_funnel(_logs(spark, root), payments.order_totals(_changes(spark, root)))
+
+
+def daily_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What sells: every product's orders, pieces, amount and place per day."""
+    return sales.daily_product_sales(_changes(spark, root))
+
+
+def paid_versus_ordered_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts ordered and paid per day of the orders."""
+    return payments.paid_versus_ordered(payments.reconciled(
+        payments.order_totals(_changes(spark, root)),
+        payments.settlements(read_table(spark, root, "payments"))))

@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, changes, logs, orders, sales
+from shoplens.operators import activity, alerts, changes, logs, orders, payments, sales
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, SALE_COLUMNS
-from shoplens.sinks.keyed import KeyedTable
+from shoplens.sinks.keyed import LIVE, KeyedTable
 
 USER_TABLE_COLUMNS = changes.USER_COLUMNS + ["version_at"]
 STAMPED_COLUMNS = ["log_id", "topic", "ts", "log_date", "value"]
 CAPTURED_COLUMNS = ["change_id", "pos", "topic", "executed_at", "value"]
 REJECTED_LOG_COLUMNS = ["log_id", "received_at", "body"]
+REPLICA_COLUMNS = ["table_name", "id", "image", "changed_at"]
 CHANGE_REJECT_COLUMNS = ["change_id", "pos", "table_name", "reason", "image"]
 
 
@@ -99,6 +100,29 @@ def order_reject_store(out: str) -> KeyedTable:
     return change_reject_store(out, "order_rejects")
 
 
+def replica_store(out: str) -> KeyedTable:
+    """Current rows of every shop table, keyed by table and id."""
+    return KeyedTable(f"{out}/replica", ["table_name", "id"], ["changed_at", "change_id", "pos"],
+                      REPLICA_COLUMNS, deletes=True, keep_markers=True)
+
+
+def replica_reject_store(out: str) -> KeyedTable:
+    """Change rows that name no row to apply them to."""
+    return KeyedTable(f"{out}/replica_rejects", ["change_id", "pos"], ["executed_at"],
+                      ["change_id", "pos", "executed_at", "table_name", "op", "image"])
+
+
+def reconciliation_store(out: str) -> KeyedTable:
+    """Orders against settlements, keyed by order id; the last run wins."""
+    return KeyedTable(f"{out}/reconciliation", ["order_id"], ["run"], payments.RECONCILED_COLUMNS)
+
+
+def unassigned_payment_store(out: str) -> KeyedTable:
+    """Settlements without an order id, keyed by ``payment_id``."""
+    return KeyedTable(f"{out}/unassigned_payments", ["payment_id"], ["settled_at"],
+                      ["payment_id", "settled_at", "payment_way", "amount"])
+
+
 # Jobs ------------------------------------------------------------------------
 
 def write_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int = 0,
@@ -175,6 +199,26 @@ def write_captured_changes(spark: SparkSession, db_changes: DataFrame, out: str,
     change_reject_store(out).write_batch(changes.change_rejects(db_changes), batch_id)
 
 
+def write_replica(spark: SparkSession, db_changes: DataFrame, out: str, batch_id: int = 0) -> None:
+    """Apply inserts, updates and deletes to the copy of the shop's tables.
+    Changes may arrive in any order: the newest of a row decides."""
+    rows = changes.identified_rows(db_changes)
+    store = replica_store(out)
+    versions = rows.where("id is not null").withColumnRenamed("executed_at", "changed_at")
+    store.write_batch(store.latest(versions.withColumn(LIVE, F.col("op") != "DELETE")), batch_id)
+    replica_reject_store(out).write_batch(
+        rows.where("id is null").dropDuplicates(["change_id", "pos"]), batch_id)
+
+
+def write_reconciliation(spark: SparkSession, db_changes: DataFrame, settled: DataFrame, out: str,
+                         run: int = 0) -> None:
+    """Store what every order was paid, and the settlements that name no order."""
+    once = payments.settlements(settled)
+    rows = payments.reconciled(payments.order_totals(db_changes), once)
+    reconciliation_store(out).write_batch(rows.withColumn("run", F.lit(run)), run)
+    unassigned_payment_store(out).write_batch(payments.without_order_id(once), run)
+
+
 def compact_all(spark: SparkSession, out: str) -> dict[str, str | None]:
     """Compact every keyed table under ``out`` into a fresh snapshot."""
     stores = [dau_table, first_day_table, order_store, user_store, sale_store, alert_store,

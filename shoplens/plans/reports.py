@@ -87,6 +87,21 @@ def hourly_comparison(dau_table: KeyedTable, order_table: KeyedTable, spark: Spa
                     F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
 
 
+def dashboard_refresh(dau_table: KeyedTable, first_day_table: KeyedTable, order_table: KeyedTable,
+                      spark: SparkSession, day: str | date) -> DataFrame:
+    """One date and the day before side by side: the three daily totals as
+    hour ``all``, then active devices and order amount for every hour."""
+    today = _as_date(day)
+
+    def totals(of: date, name: str) -> DataFrame:
+        return daily_totals(dau_table, first_day_table, order_table, spark, of).select(
+            "id", F.col("value").alias(name))
+    both = totals(today, "today").join(totals(today - timedelta(days=1), "yesterday"), "id")
+    hours = hourly_comparison(dau_table, order_table, spark, today)
+    return both.select("id", F.lit("all").alias("hour"), "today", "yesterday").unionByName(
+        hours.withColumnRenamed("metric", "id"))
+
+
 def _daily_metrics(app_logs: DataFrame, db_changes: DataFrame):
     first = activity.first_launches(app_logs)
     order_rows = orders.order_table(db_changes)

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each batch query returns, written independently
 of the Spark plans and used to test them. The raw tables are expected as
-views named ``app_logs``, ``db_changes``, ``search_requests`` and
-``provinces``, with the session zone set to UTC."""
+views named ``app_logs``, ``db_changes``, ``search_requests``,
+``provinces`` and ``payments``, with the session zone set to UTC."""
 
 from __future__ import annotations
 

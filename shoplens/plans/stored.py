@@ -70,6 +70,21 @@ def change_capture(spark: SparkSession, root: str) -> DataFrame:
     return jobs.change_topic_store(out).read(spark)
 
 
+def shop_replica_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the change log into a copy of the shop's tables and read it."""
+    out = run_dir(spark, "replica")
+    jobs.write_replica(spark, read_table(spark, root, "db_changes"), out)
+    return jobs.replica_store(out).read(spark)
+
+
+def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders matched with their settlements and read them back."""
+    out = run_dir(spark, "reconciliation")
+    jobs.write_reconciliation(spark, read_table(spark, root, "db_changes"),
+                              read_table(spark, root, "payments"), out)
+    return jobs.reconciliation_store(out).read(spark)
+
+
 def _report_tables(spark: SparkSession, root: str) -> str:
     out = run_dir(spark, "reports")
     jobs.write_dau(spark, read_table(spark, root, "app_logs"), out)

@@ -40,11 +40,20 @@ PROVINCES = T.StructType([
     T.StructField("area_code", T.StringType()),
 ])
 
+PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("settled_at", T.TimestampType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("payment_way", T.StringType()),
+    T.StructField("amount", T.StringType()),
+])
+
 TABLES = {
     "app_logs": APP_LOGS,
     "db_changes": DB_CHANGES,
     "search_requests": SEARCH_REQUESTS,
     "provinces": PROVINCES,
+    "payments": PAYMENTS,
 }
 
 # Body keys of an app launch, in output order.

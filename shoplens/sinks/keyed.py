@@ -99,6 +99,9 @@ class KeyedTable:
     extra: list[str] = field(default_factory=list)
     deletes: bool = False
     track_moves: bool = False
+    # Compaction keeps delete markers, so that a change older than a key's
+    # deletion has no effect even if it arrives later.
+    keep_markers: bool = False
 
     @property
     def delta(self) -> str:
@@ -303,7 +306,7 @@ class KeyedTable:
         if _exists(spark, f"{target}/{COMPLETE}"):
             return target
         rows = self.latest(self.raw(spark))
-        if self.deletes:
+        if self.deletes and not self.keep_markers:
             rows = rows.where(F.col(LIVE))
         rows = rows.select(*self._stored())
         writer = rows.write.mode("overwrite")

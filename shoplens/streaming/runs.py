@@ -11,6 +11,7 @@ streaming.jobs.start_all`.
 from __future__ import annotations
 
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from shoplens.operators import orders
 from shoplens.plans import jobs, reports
+from shoplens.plans.stored import DEFAULT_REPORT_DATE
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 from shoplens.streaming import incremental
@@ -93,6 +95,15 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
                                jobs.order_store(out).read(spark))
 
 
+def dashboard_refresh(spark: SparkSession, root: str,
+                      day: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The dashboard's figures for one date, read from the tables that the
+    device and order streams keep."""
+    out = _caught_up(spark, root, "dau", "orders")
+    return reports.dashboard_refresh(jobs.dau_table(out), jobs.first_day_table(out),
+                                     jobs.order_store(out), spark, day)
+
+
 def start_all_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Start every job as a continuous query with the five-second trigger, let
     each catch up with what has landed, stop them, and report per job the

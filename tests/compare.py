@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["app_logs", "db_changes", "search_requests", "provinces"]
+TABLES = ["app_logs", "db_changes", "search_requests", "provinces", "payments"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
