@@ -37,6 +37,13 @@ def first_launches(app_logs: DataFrame) -> DataFrame:
     return earliest_per_device_day(launches(app_logs))
 
 
+def first_launch_times(app_logs: DataFrame) -> DataFrame:
+    """``logDate``, ``mid``, ``ts`` and ``logHour`` of each device's first
+    launch of a day, for counts that need nothing else of it."""
+    return (launches(app_logs).groupBy("logDate", "mid").agg(F.min("ts").alias("ts"))
+            .withColumn("logHour", utc_hour(F.col("ts"))))
+
+
 def earliest_per_device_day(launch_rows: DataFrame) -> DataFrame:
     """Keep the earliest ``(ts, log_id)`` launch per ``(logDate, mid)``."""
     payload = [c for c in STARTUP_FIELDS if c != "mid"]

@@ -43,6 +43,16 @@ def order_table(db_changes: DataFrame) -> DataFrame:
     return order_rows(latest_orders(db_changes))
 
 
+def order_amounts(db_changes: DataFrame) -> DataFrame:
+    """Each order's ``total_amount``, ``province_id`` and creation day and
+    hour, without the wide rest of the order table."""
+    columns = ["id", "province_id", "total_amount", "create_time"]
+    rows = decode_orders(db_changes, dedup=False).select("executed_at", "change_id", "pos", *columns)
+    return latest_per_id(rows, columns).select(
+        "id", "province_id", "total_amount", date_part(F.col("create_time")).alias("create_date"),
+        hour_part(F.col("create_time")).alias("create_hour"))
+
+
 def _amount():
     return F.sum("total_amount").cast(AMOUNT).alias("order_amount")
 

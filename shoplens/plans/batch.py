@@ -49,17 +49,17 @@ def log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Active devices per day."""
-    return activity.dau_by_day(activity.first_launches(_logs(spark, root)))
+    return activity.dau_by_day(activity.first_launch_times(_logs(spark, root)))
 
 
 def dau_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Devices per day and hour of their first launch that day."""
-    return activity.dau_by_hour(activity.first_launches(_logs(spark, root)))
+    return activity.dau_by_hour(activity.first_launch_times(_logs(spark, root)))
 
 
 def new_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose first ever launch falls on each day."""
-    return activity.new_devices(activity.first_launches(_logs(spark, root)))
+    return activity.new_devices(activity.first_launch_times(_logs(spark, root)))
 
 
 def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -149,23 +149,23 @@ def decode_users(spark: SparkSession, root: str) -> DataFrame:
 
 def order_amount_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Orders and gross amount per creation day."""
-    return orders.order_amount_by_day(orders.order_table(_changes(spark, root)))
+    return orders.order_amount_by_day(orders.order_amounts(_changes(spark, root)))
 
 
 def order_amount_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Gross amount per creation day and hour."""
-    return orders.order_amount_by_hour(orders.order_table(_changes(spark, root)))
+    return orders.order_amount_by_hour(orders.order_amounts(_changes(spark, root)))
 
 
 def sales_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Orders and amount per creation day and province."""
-    return orders.sales_by_province(orders.order_table(_changes(spark, root)),
+    return orders.sales_by_province(orders.order_amounts(_changes(spark, root)),
                                     read_table(spark, root, "provinces"))
 
 
 def region_amount_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Orders and amount per creation day and sales region."""
-    return orders.region_amount_by_day(orders.order_table(_changes(spark, root)),
+    return orders.region_amount_by_day(orders.order_amounts(_changes(spark, root)),
                                        read_table(spark, root, "provinces"))
 
 

@@ -217,15 +217,3 @@ def write_reconciliation(spark: SparkSession, db_changes: DataFrame, settled: Da
     rows = payments.reconciled(payments.order_totals(db_changes), once)
     reconciliation_store(out).write_batch(rows.withColumn("run", F.lit(run)), run)
     unassigned_payment_store(out).write_batch(payments.without_order_id(once), run)
-
-
-def compact_all(spark: SparkSession, out: str) -> dict[str, str | None]:
-    """Compact every keyed table under ``out`` into a fresh snapshot."""
-    stores = [dau_table, first_day_table, order_store, user_store, sale_store, alert_store,
-              topic_store, archive_store, log_reject_store, change_topic_store,
-              change_reject_store, order_reject_store]
-    done = {}
-    for make in stores:
-        table = make(out)
-        done[table.root] = table.compact(spark)
-    return done

@@ -103,8 +103,8 @@ def dashboard_refresh(dau_table: KeyedTable, first_day_table: KeyedTable, order_
 
 
 def _daily_metrics(app_logs: DataFrame, db_changes: DataFrame):
-    first = activity.first_launches(app_logs)
-    order_rows = orders.order_table(db_changes)
+    first = activity.first_launch_times(app_logs)
+    order_rows = orders.order_amounts(db_changes)
     return first, order_rows
 
 

@@ -52,7 +52,7 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
     return any("=" in name for name in _children(spark, path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -122,7 +122,7 @@ class KeyedTable:
         if self.track_moves and self.partition:
             rows = self._with_move_markers(rows, batch_id)
         schema_path = f"{self.root}/{SCHEMA_FILE}"
-        if not _exists(rows.sparkSession, schema_path):
+        if not exists(rows.sparkSession, schema_path):
             _mark(rows.sparkSession, schema_path, rows.select(*self._stored()).schema.json())
         stored = rows.select(*self._stored()).withColumn(BATCH, F.lit(int(batch_id)))
         parts = [self.partition, BATCH] if self.partition else [BATCH]
@@ -147,7 +147,7 @@ class KeyedTable:
             incoming < F.col("_prev_order")
         newer = joined.where(F.col("_prev_order").isNull() | better)
         moved = newer.where(F.col("_prev_part").isNotNull() & F.col("_prev_live")
-                            & (F.col("_prev_part") != F.col(self.partition)))
+                            & ~F.col("_prev_part").eqNullSafe(F.col(self.partition)))
         others = [c for c in self._stored()
                   if c not in self.key and c not in self.order and c not in (LIVE, self.partition)]
         markers = moved.select(*self.key, *self.order, F.col("_prev_part").alias(self.partition),
@@ -169,7 +169,7 @@ class KeyedTable:
             if not name.startswith("snapshot-"):
                 continue
             n = int(name.split("-", 1)[1])
-            if _exists(spark, f"{self.root}/{name}/{COMPLETE}") and (best is None or n > best[1]):
+            if exists(spark, f"{self.root}/{name}/{COMPLETE}") and (best is None or n > best[1]):
                 best = (f"{self.root}/{name}", n)
         return best
 
@@ -216,7 +216,7 @@ class KeyedTable:
         """No stored rows: an empty frame with the recorded schema, or None
         when nothing was ever written."""
         schema_path = f"{self.root}/{SCHEMA_FILE}"
-        if not _exists(spark, schema_path):
+        if not exists(spark, schema_path):
             return None
         schema = T.StructType.fromJson(json.loads(_read_text(spark, schema_path)))
         empty = spark.createDataFrame([], schema)
@@ -303,7 +303,7 @@ class KeyedTable:
         if top is None:
             return None
         target = f"{self.root}/snapshot-{top:012d}"
-        if _exists(spark, f"{target}/{COMPLETE}"):
+        if exists(spark, f"{target}/{COMPLETE}"):
             return target
         rows = self.latest(self.raw(spark))
         if self.deletes and not self.keep_markers:

@@ -19,7 +19,7 @@ from shoplens.functions.values import age_in_years, real_date, utc_day
 from shoplens.operators import activity, alerts, changes, sales
 from shoplens.plans import jobs
 from shoplens.schemas import ALERT_COLUMNS, SALE_COLUMNS
-from shoplens.sinks.keyed import BATCH, LIVE, KeyedTable
+from shoplens.sinks.keyed import BATCH, LIVE, KeyedTable, exists
 
 VERSION = "_version"
 EVENT_COLUMNS = ["log_id", "mid", "uid", "evid", "itemid", "ts", "slot", "day"]
@@ -127,7 +127,7 @@ def user_version_store(out: str) -> KeyedTable:
 def stream_sale_store(out: str) -> KeyedTable:
     """Sale rows keyed by line id; the newest recomputation wins and may delete."""
     return KeyedTable(f"{out}/sales", ["order_detail_id"], [VERSION], SALE_COLUMNS,
-                      partition="dt", deletes=True)
+                      partition="dt", deletes=True, track_moves=True)
 
 
 def users_as_of(pairs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -252,6 +252,9 @@ def update_dau(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int
 
 
 def read_hourly_dau(spark: SparkSession, out: str) -> DataFrame:
-    """The hourly first-activity counts kept by :func:`update_dau`."""
+    """The hourly first-activity counts kept by :func:`update_dau`; none
+    before the first launch has landed."""
+    if not exists(spark, hourly_dau_path(out)):
+        return spark.createDataFrame([], "logDate string, logHour string, dau bigint")
     return (spark.read.parquet(hourly_dau_path(out))
             .select(F.col("logDate").cast("string").alias("logDate"), "logHour", "dau"))

@@ -116,6 +116,13 @@ JOB_TABLES: dict[str, list[TableOf]] = {
 }
 
 
+def compact(spark: SparkSession, out: str, jobs_run: list[str]) -> dict[str, KeyedTable]:
+    """Compact the tables that the named jobs keep under ``out``; those that
+    hold rows are returned by their folder's name."""
+    tables = [table_of(out) for job in jobs_run for table_of in JOB_TABLES[job]]
+    return {table.root.rsplit("/", 1)[-1]: table for table in tables if table.compact(spark)}
+
+
 def start_job(spark: SparkSession, job: str, source_root: str, out: str,
               available_now: bool = False, max_files_per_trigger: int | None = None,
               compact_every: int | None = None) -> StreamingQuery:

@@ -23,11 +23,14 @@ from shoplens.plans.stored import DEFAULT_REPORT_DATE
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 from shoplens.streaming import incremental
-from shoplens.streaming.jobs import arrival_dau_table, run_to_end, start_all, start_job
+from shoplens.streaming.jobs import (JOBS, arrival_dau_table, compact, run_to_end, start_all,
+                                     start_job)
 
 
 # Where the compaction run splits its input into two batches.
 MIDDLE = "2026-12-16 00:00:00"
+COMPACTED = ["dau", "alerts", "orders", "users", "sales"]
+
 
 def _caught_up(spark: SparkSession, root: str, *names: str,
                max_files_per_trigger: int | None = None) -> str:
@@ -152,29 +155,22 @@ class _Counts(StreamingQueryListener):
 
 
 def compact_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Fill the keyed tables with the batch jobs in two batches (launches
-    and changes before and after the middle of the month), compact every
-    one into a snapshot, and report per table whether it was compacted and
-    how many keys the snapshot holds."""
+    """Fill the tables of active devices, alerts, orders, users and sales in
+    two micro-batches (before and after the middle of the month), compact
+    every one, and report how many keys each then holds."""
     out = run_dir(spark, "compact")
-    logs, changes = read_table(spark, root, "app_logs"), read_table(spark, root, "db_changes")
-    cut = F.lit(MIDDLE).cast("timestamp")
-    for batch_id, logs_part, changes_part in [
-            (0, logs.where(F.col("received_at") < cut), changes.where(F.col("executed_at") < cut)),
-            (1, logs.where(F.col("received_at") >= cut),
-             changes.where(F.col("executed_at") >= cut))]:
-        jobs.write_dau(spark, logs_part, out, batch_id)
-        jobs.write_alerts(spark, logs_part, out, batch_id)
-        jobs.write_orders(spark, changes_part, out, batch_id)
-        jobs.write_users(spark, changes_part, out, batch_id)
-    done = jobs.compact_all(spark, out)
-    frames = [spark.read.parquet(snapshot).select(
-        F.lit(table.rsplit("/", 1)[-1]).alias("table"), F.lit(True).alias("compacted"))
-        for table, snapshot in done.items() if snapshot is not None]
-    report = frames[0]
-    for f in frames[1:]:
-        report = report.unionByName(f)
-    return report.groupBy("table", "compacted").agg(F.count(F.lit(1)).alias("keys"))
+    for batch_id, half in enumerate([F.col("at") < MIDDLE, F.col("at") >= MIDDLE]):
+        for job in COMPACTED:
+            table, handler = JOBS[job]
+            time = "received_at" if table == "app_logs" else "executed_at"
+            rows = read_table(spark, root, table).withColumn("at", F.col(time)).where(half).drop("at")
+            handler(spark, rows, out, batch_id)
+    report = None
+    for name, table in compact(spark, out, COMPACTED).items():
+        keys = table.read(spark, table.key).agg(F.count(F.lit(1)).alias("keys")).select(
+            F.lit(name).alias("table"), F.lit(True).alias("compacted"), "keys")
+        report = keys if report is None else report.unionByName(keys)
+    return report
 
 
 def stream_new_devices(spark: SparkSession, root: str) -> DataFrame:
