@@ -243,8 +243,8 @@ class KeyedTable:
         """One row per key among the versions that meet ``condition``.
 
         Meant for conditions on the partition column, which prune the scan
-        to the matching folders; keys never change partition between
-        versions in the tables written here.
+        to the matching folders. Tables whose keys can change partition need
+        ``track_moves``.
         """
         raw = self.raw(spark)
         if raw is None:
