@@ -4,13 +4,15 @@ Texts are brought to a template first: numbers, names and units after numbers
 become typed placeholders, letters are lower-cased, marks dropped. Five-word
 windows of the benchmark's templates are looked up among those of all
 documents; a document that has most of an item's windows holds the item. Where
-placeholders matched, their values must correspond one to one throughout, as
-they do when a question was given new values, or the match is chance.
+placeholders matched, their values must correspond one to one, as they do when
+a question was given new values, or the match is chance. A document can hold an
+item several times with different values, so each copy is looked at apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.window import Window
 
 from shoplens.llm.common import unused
 
@@ -77,7 +79,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .groupBy("doc_id", "content", "item_id").agg(F.countDistinct("window").alias("found"))
              .join(totals, "item_id").withColumn("share", F.col("found") / F.col("windows"))
              .where(F.col("share") >= SHARE).drop("found", "windows"))
-    return _consistent(found.checkpoint(), keyed, items)
+    return _consistent(found.checkpoint(), keyed, items, wanted)
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -95,39 +97,70 @@ def _is_slot(word: Column) -> Column:
 
 
 def _valued_windows(rows: DataFrame, *keep: str) -> DataFrame:
-    """Windows that have placeholders, with the values these stand for."""
+    """Every window with its place ``at``, the number of words of its text
+    (``size``) and the ``values`` that its placeholders stand for."""
     pairs = F.filter(F.arrays_zip(F.split(template(F.col("text")), r"\s+").alias("word"),
                                   F.split(F.lower("text"), r"\s+").alias("value")),
                      lambda x: x["word"] != "")
     runs = (rows.select(*keep, F.explode(F.array(pairs)).alias("words"))
-            .select(*keep, F.explode(_windows(F.col("words"))).alias("run")))
+            .select(*keep, F.size("words").alias("size"), F.posexplode(_windows(F.col("words"))).alias("at", "run")))
     return runs.select(
-        *keep, F.xxhash64(F.transform("run", lambda x: x["word"])).alias("window"),
+        *keep, "size", "at", F.xxhash64(F.transform("run", lambda x: x["word"])).alias("window"),
         F.transform(F.filter("run", lambda x: _is_slot(x["word"])), lambda x: F.regexp_replace(
-            x["value"], r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%°$€£]+$", "")).alias("values")
-    ).where(F.size("values") > 0)
+            x["value"], r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%°$€£]+$", "")).alias("values"))
 
 
-def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop matches whose placeholders' values do not correspond."""
-    pair = ["doc_id", "content", "item_id"]
+def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop matches whose placeholders' values do not correspond, neither in
+    one copy of the item nor over the whole document, where an item's parts
+    may lie far from each other."""
+    pair = ["content", "item_id"]
     texts = docs.select("content", "text").join(
         found.select("content").distinct(), "content").dropDuplicates(["content"])
-    there = _valued_windows(texts, "content").distinct()
-    here = _valued_windows(items, "item_id").withColumnRenamed("values", "asked").distinct()
+    there = _valued_windows(texts, "content").select("content", "window", "values", F.col("at").alias("place"))
+    here = _valued_windows(items, "item_id").withColumnRenamed("values", "asked").join(
+        wanted.withColumn("counts", F.lit(True)), ["item_id", "window"], "left")
     # Equal texts have equal slots, so texts and items are compared, not rows.
-    met = (found.select("content", "item_id").distinct().join(here, "item_id")
-           .join(there, ["content", "window"])
-           .select("content", "item_id", F.explode(F.arrays_zip("asked", "values")).alias("slot"))
-           .groupBy("content", "item_id", "slot").agg(F.count("*").alias("times")))
-    each = met.groupBy("content", "item_id", "slot.asked").agg(
+    met = found.select(pair).distinct().join(here, "item_id").join(there, ["content", "window"])
+    whole = met.where(F.size("values") > 0).select(
+        *pair, F.lit(None).cast("long").alias("copy"), "window", "asked", "values").distinct()
+    slots = (whole.unionByName(_copies(met, wanted), allowMissingColumns=True)
+             .select(*pair, "copy", F.explode_outer(F.arrays_zip("asked", "values")).alias("slot"))
+             .groupBy(*pair, "copy", "slot").agg(F.count("slot").alias("times")))
+    each = slots.groupBy(*pair, "copy", "slot.asked").agg(
         F.max("times").alias("agreed"), F.sum("times").alias("all"),
         F.max(F.col("slot.asked") != F.col("slot.values")).alias("changed"))
-    slots = each.groupBy("content", "item_id").agg(
-        (F.sum("agreed") / F.sum("all")).alias("agreement"), F.max("changed").alias("changed"))
-    return (found.join(slots, ["content", "item_id"], "left")
+    copies = each.groupBy(*pair, "copy").agg(
+        F.coalesce(F.try_divide(F.sum("agreed"), F.sum("all")), F.lit(1.0)).alias("agreement"),
+        F.coalesce(F.max("changed"), F.lit(False)).alias("changed"))
+    # A copy with the item's own values counts before others.
+    held = copies.groupBy(pair).agg(
+        F.max("agreement").alias("agreement"),
+        F.min(F.when(F.col("agreement") >= CONSISTENT, F.col("changed"))).alias("changed"))
+    return (found.join(held, pair, "left")
             .where(F.coalesce("agreement", F.lit(1.0)) >= CONSISTENT)
-            .select(*pair, "share", F.coalesce("changed", F.lit(False)).alias("changed")))
+            .select("doc_id", *pair, "share", F.coalesce("changed", F.lit(False)).alias("changed")))
+
+
+def _copies(met: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Matched windows by the copy of the item that they belong to.
+
+    In a copy, windows lie as far from the document's start as from the item's
+    plus one shift, or a few near ones if words were added or dropped. Copies
+    are therefore looked for in stretches of an item's length that overlap by
+    half. A window found more than once in one goes with the commonest shift.
+    """
+    group = ["content", "item_id", "copy"]
+    shift, half = F.col("place") - F.col("at"), F.ceil(F.col("size") / 2)
+    near = (met.withColumn("shift", shift).withColumn("stretch", F.floor(shift / half))
+            .withColumn("copy", F.explode(F.array("stretch", F.col("stretch") - 1)))
+            .withColumn("times", F.count("*").over(Window.partitionBy(*group, "shift"))))
+    best = near.groupBy(*group, "at").agg(F.max_by(
+        F.struct("window", "counts", "asked", "values"), F.struct("times", -F.col("shift"))).alias("best"))
+    whole = (best.groupBy(group).agg(F.countDistinct(F.when(F.col("best.counts"), F.col("best.window"))).alias("has"))
+             .join(wanted.groupBy("item_id").agg(F.count("*").alias("windows")), "item_id")
+             .where(F.col("has") >= SHARE * F.col("windows")).select(group))
+    return best.join(whole, group).select(*group, "best.asked", "best.values")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

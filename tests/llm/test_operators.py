@@ -67,6 +67,17 @@ def test_leaks_also_with_new_values_but_not_by_chance(spark):
     assert kept.columns == frame.columns and {4, 5, 6} <= {r["doc_id"] for r in kept.collect()}
 
 
+def test_leaks_of_questions_held_more_than_once(spark):
+    item = "If a farmer called Arden sells 40 eggs and 12 hens, then how many of the 75 animals does Arden keep?"
+    variants = [item.replace("40", str(i)).replace("12", str(i + 1)).replace("Arden", name)
+                for i, name in ((31, "Bree"), (57, "Cole"), (83, "Dora"))]
+    docs = [(1, " ".join([item, *variants])), (2, " Next, again. ".join(variants)),
+            (3, " ".join([variants[0], item.replace("a farmer", "a single farmer")]))]
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["changed"] for r in found} == {1: False, 2: True, 3: False}
+
+
 def test_urls_by_list_and_by_mined_rules(spark):
     bad = [(f"http://x{i}.example.net/win/{i}?ref=a", True) for i in range(30)]
     fine = [(f"http://x{i}.example.net/news/{i}", False) for i in range(60)]
