@@ -78,6 +78,17 @@ def test_leaks_of_questions_held_more_than_once(spark):
     assert {r["doc_id"]: r["changed"] for r in found} == {1: False, 2: True, 3: False}
 
 
+def test_leaks_of_names_that_begin_sentences_and_of_bare_numbers(spark):
+    item = "Tom has 3 apples. Ann gives Tom 4 more apples. How many apples does Tom have now?"
+    changed = item.replace("Tom", "Bob").replace("Ann", "Eve").replace("3", "8").replace("4", "6")
+    docs = [(1, changed), (2, "Then he said: " + item.lower()), (3, "We know that 12 + 30 = 42, as all do."),
+            (4, "We know that 12 + 31 = 43, as all do."), (5, "Nobody has 3 apples now.")]
+    found = decontamination.leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, item), (2, "12 + 30 = 42"), (3, "42")], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["changed"] for r in found} == {(1, 1): True, (2, 1): False, (3, 2): False}
+
+
 def test_urls_by_list_and_by_mined_rules(spark):
     bad = [(f"http://x{i}.example.net/win/{i}?ref=a", True) for i in range(30)]
     fine = [(f"http://x{i}.example.net/news/{i}", False) for i in range(60)]
