@@ -26,12 +26,17 @@ from pyspark.sql import DataFrame, functions as F
 SAMPLE_PAGES = 500      # that the classifier is fitted on
 NEXT, SIBLING = 0.3, 0.6  # costs of parting neighbours, and blocks of one element
 STATED = 8.0            # what an element's own name for its part weighs
+ARTICLE = 200           # characters that read as content, from which a form holds an article
 
-HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object",
-          "textarea", "select", "button", "canvas", "audio", "video", "form"}
+HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object",
+          "textarea", "select", "button", "canvas", "audio", "video"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s",
-          "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "semantics", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo",
+          "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle",
+          "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover"}
+NOTES = {"annotation", "annotation-xml"}  # a formula once more, in another notation
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
 CONTENT_TAGS = {"article", "main"}
@@ -55,6 +60,7 @@ class Block:
     heading: bool
     text: str = ""
     linked: int = 0  # characters in links
+    form: int = 0    # number of the form around it
     parts: list[str] = field(default_factory=list)
 
 
@@ -64,6 +70,7 @@ class _Element:
     number: int
     stated: int
     fixed: bool      # reader comments: nothing inside is content
+    form: int = 0
 
 
 class _Blocks(HTMLParser):
@@ -76,6 +83,8 @@ class _Blocks(HTMLParser):
         self.found: list[Block] = []
         self.current: Block | None = None
         self.hidden = self.links = self.number = 0
+        self.note = False
+        self.forms: dict[int, int] = {}  # number -> what the elements around it say
 
     def _end_block(self) -> None:
         block, self.current = self.current, None
@@ -85,6 +94,9 @@ class _Blocks(HTMLParser):
                 self.found.append(block)
 
     def handle_starttag(self, tag, attrs):
+        self.note = self.note or tag in NOTES
+        if self.note:
+            return
         if tag == "br" and self.current:
             self.current.parts.append(" ")
         if tag in INLINE:
@@ -98,7 +110,11 @@ class _Blocks(HTMLParser):
         around = self.open[-1]
         names = {w for key, value in attrs if key in ("class", "id", "role") and value
                  for w in NAME.findall(value.lower())}
-        stated, fixed = around.stated, around.fixed
+        stated, fixed, form = around.stated, around.fixed, around.form
+        self.number += 1
+        if tag == "form" and not form:
+            form = self.number
+            self.forms[form], stated = stated, min(stated, 0)
         if not fixed and tag not in ("html", "body"):
             if names & COMMENT_NAMES:
                 stated, fixed = -1, True
@@ -110,8 +126,7 @@ class _Blocks(HTMLParser):
                 stated = -1
             elif names & CONTENT_NAMES and stated == 0:
                 stated = 1
-        self.number += 1
-        self.open.append(_Element(tag, self.number, stated, fixed))
+        self.open.append(_Element(tag, self.number, stated, fixed, form))
         self.hidden += tag in HIDDEN
 
     def _close(self, at: int) -> None:
@@ -119,6 +134,11 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_endtag(self, tag):
+        if self.note:
+            # One that is not closed ends with the element around it.
+            self.note = tag not in NOTES and tag != "math" and all(e.tag != tag for e in self.open)
+            if self.note or tag in NOTES:
+                return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
@@ -129,12 +149,13 @@ class _Blocks(HTMLParser):
                 return self._close(at)
 
     def handle_data(self, data):
-        if self.hidden:
+        if self.hidden or self.note:
             return
         if not self.current:
             around = self.open[-1]
             parent = self.open[-2].number if len(self.open) > 1 else 0
-            self.current = Block(parent, around.stated, around.tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            self.current = Block(parent, around.stated, around.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
+                                 form=around.form)
         self.current.parts.append(data)
         if self.links:
             self.current.linked += len(data.strip())
@@ -145,6 +166,13 @@ def blocks_of(html: str | None) -> list[Block]:
     parser.feed(html or "")
     parser.close()
     parser._end_block()
+    for form, around in parser.forms.items():
+        inside = [b for b in parser.found if b.form == form]
+        # Some pages lie in one form as a whole, others have forms to fill in.
+        article = (any(b.stated > 0 for b in inside) or len(inside) == len(parser.found)
+                   or sum(len(b.text) for b in inside if np.dot(features(b), PRIOR) > 0) >= ARTICLE)
+        for block in inside:
+            block.stated = block.stated or (around if article else -1)
     return parser.found
 
 

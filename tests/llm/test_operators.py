@@ -144,6 +144,11 @@ def test_fingerprints_follow_the_next_document(spark):
     ("<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><div><p>" + "A long sentence, with marks. " * 9 +
      "</p><p>" + "Another one follows here. " * 9 + "</p></div>",
      ("A long sentence, with marks. " * 9).strip() + "\n\n" + ("Another one follows here. " * 9).strip()),
+    ("<form><div class=menu><a href=/>Home</a></div><article><p>Here <math><semantics><mi>a</mi><mo>=</mo><mn>2</mn>"
+     "<annotation>a=2</annotation></semantics></math> holds.</p></article><select><option>One</select></form>",
+     "Here a=2 holds."),
+    ("<p>Top</p><form><div><p>" + "A long sentence, with marks. " * 9 + "</p></div></form>",
+     ("A long sentence, with marks. " * 9).strip()),
     ("", ""), (None, "")])
 def test_main_text_leaves_out_what_surrounds_it(body, expected):
     assert main_text.main_text(body, main_text.PRIOR) == expected
