@@ -22,8 +22,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.distinct_documents(docs)
+    """Keep one document of each group of near copies, alike to 80 % or more."""
+    return near_duplicates.distinct_documents(docs, percent=80)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
