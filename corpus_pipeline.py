@@ -32,9 +32,9 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Every document's tokens, ``ids``, with their places in training sequences."""
     pieces = packing.encoded_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"))
-    return packing.placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.placed(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
 import corpus_pipeline
+from shoplens.llm import packing
 
 
 def test_copies_alike_to_80_percent_are_dropped(spark):
@@ -11,3 +12,12 @@ def test_copies_alike_to_80_percent_are_dropped(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = {r["doc_id"] for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()}
     assert len(kept) == 2 and 2 in kept
+
+
+def test_packed_documents_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(i, f"Some words of text {i}. " * 9 * i) for i in range(40)], "doc_id long, text string")
+    placed = corpus_pipeline.packed_sequences(spark, docs, "")
+    lengths = {r["sequence_id"]: r["n"] for r in placed.groupBy("sequence_id").agg({"length": "sum"}).toDF(
+        "sequence_id", "n").collect()}
+    found = {r["sequence_id"]: len(r["ids"]) // 4 for r in packing.sequences(placed).collect()}
+    assert found == lengths and max(found.values()) <= packing.CAPACITY
