@@ -49,6 +49,18 @@ def test_quality_of_texts_not_seen(spark):
     assert quality.with_quality(odd, nothing).count() == 3
 
 
+def test_quality_by_words_alone(spark):
+    # Sentences made up for the test; both kinds have the same case and marks.
+    words = {1: "river stone garden winter teacher morning letter village".split(),
+             0: "casino bonus jackpot cheap pills winner credit voucher".split()}
+    def text(i):
+        return " ".join(f"The {words[i % 2][i * j % 7]} and {words[i % 2][(i + j) % 8]} are here." for j in range(1, 12))
+    docs = spark.createDataFrame([(i, text(i), i % 2) for i in range(200)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.where("doc_id < 150"), docs.where("doc_id < 150").select("doc_id", "quality"))
+    scored = quality.with_quality(docs.where("doc_id >= 150"), model).collect()
+    assert all((r["score"] > 0.5) == (r["quality"] == 1) for r in scored)
+
+
 def test_leaks_also_with_new_values_but_not_by_chance(spark):
     item = "A train leaves the town of Arden with 40 people, 12 of them get off and then Arden has 12 more guests."
     docs = {
