@@ -61,6 +61,18 @@ def test_quality_by_words_alone(spark):
     assert all((r["score"] > 0.5) == (r["quality"] == 1) for r in scored)
 
 
+def test_quality_learns_from_whole_texts(spark):
+    # Texts damaged on purpose after an opening that both kinds share.
+    def text(i):
+        opening = "The words of an opening, as any text has them. " * 12
+        rest = " ".join(f"Some {chr(97 + i * j % 26)}ord is here again." for j in range(1, 40))
+        return opening + (rest if i % 2 else rest.upper().replace(" ", "## "))
+    docs = spark.createDataFrame([(i, text(i), i % 2) for i in range(200)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.where("doc_id < 150"), docs.where("doc_id < 150").select("doc_id", "quality"))
+    scored = quality.with_quality(docs.where("doc_id >= 150"), model).collect()
+    assert all((r["score"] > 0.5) == (r["quality"] == 1) for r in scored)
+
+
 def test_leaks_also_with_new_values_but_not_by_chance(spark):
     item = "A train leaves the town of Arden with 40 people, 12 of them get off and then Arden has 12 more guests."
     docs = {
