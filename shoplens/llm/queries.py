@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm import near_duplicates as duplicates
-from shoplens.llm import decontamination, fingerprints, main_text, packing, url_rules
+from shoplens.llm import (alignment, decontamination, fingerprints, hard_negatives, main_text, packing,
+                          token_counts, url_rules)
 from shoplens.llm import perspectives as dialogues
 from shoplens.llm.common import table
 from shoplens.llm.quality import QualityModel, fit_quality, with_quality
@@ -104,3 +105,23 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return with_ids_crc32(read_token_files(spark, path))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenizers over every document."""
+    return alignment.aligned_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens and mark those over 512."""
+    return token_counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine hard negatives for one embedding in a hundred among all. A seventh
+    of the labels moves on by one, so that close vectors also differ in label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 100 == 0)

@@ -24,7 +24,6 @@ ODD = ["", None, " ", "\n\n a  b \t", "Don't   stop　now\x1c.x\x85 é́", "<|en
 
 def plain(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -33,6 +32,18 @@ def encoders():
     return [(Encoder(path, 7), plain(path)) for path in FILES]
 
 
+def test_special_tokens_inside_texts():
+    # Made-up texts with a special token's string.
+    texts = ["<|endoftext|>", "a.<|endoftext|>b, c", "< |endoftext|> x"]
+    for path in FILES:
+        tokenizer = Tokenizer.from_file(path)
+        for as_text in (False, True):
+            tokenizer.encode_special_tokens = as_text
+            ids, sizes = Encoder(path, None, special_as_text=as_text).encode(pa.array(texts))
+            assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [tokenizer.encode(
+                text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.one_of(st.none(), st.text(st.one_of(
     st.characters(exclude_categories=["Cs"]),
