@@ -31,7 +31,8 @@ from shoplens.llm.common import slices, stored
 from shoplens.llm.tokens import CUT, Encoder, Memo, byte_level_bytes, cut_unless
 
 PIECE = 1 << 16          # merged ends in a piece
-BLOCK_BYTES = 32 << 20   # text in a block of documents
+SLICE_BYTES = 512 << 10  # text aligned at once; larger arrays cost more to allocate than to fill
+BLOCK_BYTES = 8 << 20    # text in a block of documents
 SPACE = "▁"         # a space in sentencepiece's vocabulary
 
 
@@ -175,7 +176,7 @@ def _blocks(docs: DataFrame, path_a: str, path_b: str, block_bytes: int) -> Data
             return pa.RecordBatch.from_pylist([{
                 "block": block, "pairs": list(place), "counts": counts.tolist()}], schema)
         schema = None
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             schema = schema or pa.schema([
                 ("block", pa.int64()), batch.schema.field("doc_id"), ("n_a", pa.int64()), ("n_b", pa.int64()),
                 ("n_groups", pa.int64()), ("groups_sha256", pa.string()),
