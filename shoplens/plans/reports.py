@@ -9,10 +9,12 @@ per-date loop on the driver.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.values import utc_day
 from shoplens.operators import activity, orders
 from shoplens.sinks.keyed import KeyedTable
 
@@ -156,3 +158,21 @@ def hourly_comparison_all_days(app_logs: DataFrame, db_changes: DataFrame) -> Da
             .join(before, ["prev", "metric", "hour"], "left")
             .select("date", "metric", "hour", F.coalesce("today", F.lit(0.0)).alias("today"),
                     F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
+
+
+def day_figures(dau: DataFrame, orders: DataFrame, alerts: DataFrame, sales: DataFrame) -> DataFrame:
+    """What the stored tables hold for each date: active devices, orders and
+    their known amount, alerts (by the day of their ``ts``) and sales."""
+    def counted(rows: DataFrame, day, name: str, *more) -> DataFrame:
+        return rows.groupBy(day.alias("date")).agg(F.count(F.lit(1)).alias(name), *more)
+    amount = F.sum("total_amount").cast("decimal(28,2)").alias("order_amount")
+    parts = [counted(dau, F.col("logDate"), "dau"),
+             counted(orders, F.col("create_date"), "orders", amount),
+             counted(alerts, utc_day(F.col("ts")), "alerts"),
+             counted(sales, F.col("dt"), "sales")]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # One row of each part for a date.
+    return every.groupBy("date").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("dau", "orders")],
+        F.max("order_amount").alias("order_amount"),
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("alerts", "sales")])

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import search
+from shoplens.operators import rings, search
 from shoplens.plans import jobs, reports
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
@@ -56,6 +56,11 @@ def coupon_alert_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.alert_store(out).read(spark)
 
 
+def coupon_abuse_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Group the devices and accounts that stored alerts name into rings."""
+    return rings.abuse_rings(coupon_alert_job(spark, root))
+
+
 def log_collector(spark: SparkSession, root: str) -> DataFrame:
     """Run the log collector and read back the topics it filled."""
     out = run_dir(spark, "collector")

@@ -46,21 +46,6 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
-def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
-                     starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to one topic of JSON strings, as ``value`` text.
-
-    Needs the Kafka connector on the classpath; starts at the latest offset
-    when the checkpoint holds none.
-    """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
-            .selectExpr("CAST(value AS STRING) AS value", "offset", "timestamp"))
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

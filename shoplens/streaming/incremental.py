@@ -197,6 +197,14 @@ def update_sales(spark: SparkSession, db_changes: DataFrame, out: str, batch_id:
     sale_t.write_batch(rows, batch_id)
 
 
+def current_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The stored sales with their users' current profiles, from the user
+    table, instead of those of the time when order and line were paired."""
+    users = jobs.user_store(out).read(spark)
+    return sales.with_users(stream_sale_store(out).read(spark).drop(
+        "user_gender", "user_age", "user_level"), users)
+
+
 # Active devices --------------------------------------------------------------
 
 def hourly_dau_path(out: str) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import activity
 from shoplens.plans import jobs
 from shoplens.sinks.keyed import KeyedTable
+from shoplens.sources import topics
 from shoplens.sources.tables import read_stream
 from shoplens.streaming import incremental
 
@@ -142,6 +143,30 @@ def start_all(spark: SparkSession, source_root: str, out: str, available_now: bo
                       compact_every) for job in JOBS]
 
 
+def record_reject_store(out: str) -> KeyedTable:
+    """Topic records that are not JSON objects, keyed by what names a record."""
+    return KeyedTable(f"{out}/record_rejects", ["topic", "partition", "offset"], ["timestamp"],
+                      topics.TOPIC_RECORDS.names)
+
+
+def write_record_rejects(spark: SparkSession, records: DataFrame, out: str,
+                         batch_id: int = 0) -> None:
+    """Set aside a batch's unusable topic records."""
+    record_reject_store(out).write_batch(topics.unusable_records(records), batch_id)
+
+
+def start_topic_jobs(spark: SparkSession, records: DataFrame, out: str,
+                     available_now: bool = False) -> list[StreamingQuery]:
+    """Start the device, alert, order, user and sale jobs on a stream of topic
+    records (see :mod:`shoplens.sources.topics`), and one that sets aside
+    records that are not JSON objects."""
+    rows = {"app_logs": topics.logs_of(records), "db_changes": topics.changes_of(records)}
+    started = [start(spark, rows[table], handler, out, job, available_now)
+               for job, (table, handler) in JOBS.items()
+               if job in ("dau", "alerts", "orders", "users", "sales")]
+    return [*started, start(spark, records, write_record_rejects, out, "record_rejects", available_now)]
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for ``available_now`` queries to finish; re-raise a failure."""
     for q in queries:
