@@ -125,12 +125,18 @@ def change_rejects(db_changes: DataFrame) -> DataFrame:
             .select("change_id", "pos", "table_name", "reason", "image"))
 
 
+def usable_images(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Rows with ``table_name`` and ``image`` -> those that can be used, with
+    ``_p``, the struct of the named keys, which include ``id``, ``order_id``
+    and ``create_time``."""
+    return _parsed(rows, names).where(reject_reason().isNull())
+
+
 def _decoded(db_changes: DataFrame, table: str, ops: list[str], fields: list[str],
              dedup: bool) -> DataFrame:
     where = (F.col("table_name") == table) & F.col("op").isin(*ops)
-    rows = _parsed(change_rows(db_changes, where, dedup),
-                   sorted(set(fields) | {"id", "order_id", "create_time"}))
-    return rows.where(reject_reason().isNull())
+    return usable_images(change_rows(db_changes, where, dedup),
+                         sorted(set(fields) | {"id", "order_id", "create_time"}))
 
 
 def decode_orders(db_changes: DataFrame, dedup: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ from shoplens.plans import jobs, reports
 from shoplens.plans.stored import DEFAULT_REPORT_DATE
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
-from shoplens.streaming import incremental
+from shoplens.streaming import actions, expired, incremental
 from shoplens.streaming.jobs import (JOBS, arrival_dau_table, compact, run_to_end, start_all,
                                      start_job)
 
@@ -91,6 +91,20 @@ def stream_sale_detail(spark: SparkSession, root: str) -> DataFrame:
     return incremental.stream_sale_store(_caught_up(spark, root, "sales")).read(spark)
 
 
+def stream_expired_order_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and lines whose other half did not come within the hour."""
+    out = run_dir(spark, "stream-expired")
+    run_to_end([expired.start_expired(spark, root, out, available_now=True)])
+    return expired.expired_store(out).read(spark)
+
+
+def stream_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and actions per day and kind of event."""
+    out = run_dir(spark, "stream-actions")
+    run_to_end([actions.start_action_counts(spark, root, out, available_now=True)])
+    return actions.read_action_counts(spark, out)
+
+
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every date's totals from the streamed device and order tables."""
     out = _caught_up(spark, root, "dau", "orders")

@@ -12,7 +12,7 @@ import pytest
 from compare import diff, duck
 from shoplens.plans import jobs, sql
 from shoplens.operators import activity
-from shoplens.streaming import incremental
+from shoplens.streaming import actions, expired, incremental
 from shoplens.streaming.jobs import arrival_dau_table, run_to_end, start_job
 
 PARTS = 4
@@ -33,7 +33,12 @@ def land(source: str, target: str, table: str, key: str, parts: list[int]) -> No
 
 
 def run(spark, job, landing, out):
-    run_to_end([start_job(spark, job, landing, out, available_now=True, max_files_per_trigger=1)])
+    started = STARTS.get(job) or (lambda *args, **options: start_job(args[0], job, *args[1:], **options))
+    run_to_end([started(spark, landing, out, available_now=True, max_files_per_trigger=1)])
+
+
+# Jobs with a start of their own.
+STARTS = {"expired": expired.start_expired, "actions": actions.start_action_counts}
 
 
 CASES = {
@@ -50,6 +55,9 @@ CASES = {
               lambda s, o: jobs.user_store(o).read(s)),
     "sales": ("db_changes", "change_id", "stream_sale_detail",
               lambda s, o: incremental.stream_sale_store(o).read(s)),
+    "expired": ("db_changes", "change_id", "stream_expired_order_parts",
+                lambda s, o: expired.expired_store(o).read(s)),
+    "actions": ("app_logs", "log_id", "stream_action_counts", actions.read_action_counts),
 }
 
 
