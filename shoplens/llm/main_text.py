@@ -86,6 +86,10 @@ class _Blocks(HTMLParser):
         self.note = False
         self.forms: dict[int, int] = {}  # number -> what the elements around it say
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` begins a comment that ends at the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, 0)
+
     def _end_block(self) -> None:
         block, self.current = self.current, None
         if block:
@@ -224,6 +228,10 @@ def content_side(gain: list[float], ties: list[tuple[int, int, float]]) -> list[
         edges[a][b] = edges[a].get(b, 0.0) + cost
         edges[b][a] = edges[b].get(a, 0.0) + cost
 
+    # From these no node with room can be reached any more, and flow never
+    # comes back to them. So each is searched once, however long the page is.
+    finished: set[int] = set()
+
     def reach(starts: list[int], stop: bool) -> tuple[dict[int, int], int]:
         """Nodes with capacity left from the starts, up to one with room."""
         before = dict.fromkeys(starts, -1)
@@ -233,15 +241,16 @@ def content_side(gain: list[float], ties: list[tuple[int, int, float]]) -> list[
             if stop and room[node] > 1e-9:
                 return before, node
             for other, left in edges[node].items():
-                if left > 1e-9 and other not in before:
+                if left > 1e-9 and other not in before and not (stop and other in finished):
                     before[other] = node
                     queue.append(other)
         return before, -1
 
     for start in range(count):
-        while supply[start] > 1e-9:
+        while supply[start] > 1e-9 and start not in finished:
             before, end = reach([start], True)
             if end < 0:
+                finished.update(before)
                 break
             path, node = [], end
             while before[node] >= 0:
