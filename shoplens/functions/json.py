@@ -75,11 +75,33 @@ def is_object(parsed: Column, text: Column) -> Column:
 
 
 def with_key(text: Column, key: str, value: Column) -> Column:
-    """Re-serialize a JSON object with ``key`` set to the JSON number
-    ``value``, added when absent; every other key and value, nested ones
-    included, keeps its JSON value."""
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.VariantType()),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    kept = F.map_filter(parsed, lambda k, v: k != F.lit(key))
-    stamped = F.create_map(F.lit(key), F.parse_json(value.cast("string")))
-    return F.to_json(F.map_concat(kept, stamped))
+    """The text of a JSON object with ``key`` set to the JSON number ``value``;
+    every other key and value, nested ones included, keeps its JSON value.
+
+    Where the key does not occur, which is nearly always, it is put before the
+    closing brace and the rest stays as it is, digit for digit. Only objects
+    that may hold the key (escapes could spell it) are written anew.
+    """
+    stamp = F.concat(F.lit(f'"{key}":'), value.cast("string"), F.lit("}"))
+    trimmed = F.rtrim(text, F.lit(_WS))
+    head = F.substring(trimmed, F.lit(1), F.length(trimmed) - 1)
+    comma = F.when(F.trim(head, F.lit(_WS)) == "{", F.lit("")).otherwise(F.lit(","))
+    return F.when(text.contains(f'"{key}"') | text.contains("\\u"), _rewritten(text, key, stamp)).otherwise(
+        F.concat(head, comma, stamp))
+
+
+def _rewritten(text: Column, key: str, stamp: Column) -> Column:
+    """The object without ``key``, written anew and ended by ``stamp``."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(text, T.MapType(T.StringType(), T.VariantType()), strict)
+    # Variants hold 38 digits; longer numbers are taken as they are written.
+    written = F.from_json(text, T.MapType(T.StringType(), T.StringType()), strict)
+
+    def entry(e: Column) -> Column:
+        value, as_text = e["value"], F.try_element_at(written, e["key"])
+        long = as_text.rlike("[0-9]{39}") & ~F.schema_of_variant(value).startswith("STRING")
+        name = F.to_json(F.array(e["key"]))
+        return F.concat(F.substring(name, F.lit(2), F.length(name) - 2), F.lit(":"),
+                        F.when(long, as_text).otherwise(F.coalesce(F.to_json(value), F.lit("null"))), F.lit(","))
+    kept = F.filter(F.map_entries(values), lambda e: e["key"] != key)
+    return F.concat(F.lit("{"), F.array_join(F.transform(kept, entry), ""), stamp)

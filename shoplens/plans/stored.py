@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import rings, search
+from shoplens.operators import audiences, rings, search
 from shoplens.plans import jobs, reports
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
@@ -28,6 +28,20 @@ def dau_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.dau_table(out).read(spark)
 
 
+def rolling_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Store each day's active devices as bits and count spans of days from them."""
+    out = run_dir(spark, "active-bits")
+    audiences.write_active_bits(spark, dau_job(spark, root), out)
+    return audiences.rolling_active_devices(audiences.read_active_bits(spark, out))
+
+
+def approx_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Store one sketch per day and compare every two days by their sketches."""
+    path = f"{run_dir(spark, 'sketches')}/active_sketches"
+    audiences.daily_sketches(dau_job(spark, root)).write.parquet(path)
+    return audiences.audience_overlap(spark.read.schema("logDate string, sketch binary").parquet(path))
+
+
 def order_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the order table and read it back."""
     out = run_dir(spark, "orders")

@@ -1,5 +1,6 @@
 """Column functions on small rows built here, odd rows included."""
 
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ def test_fields_as_text(spark):
 
 
 def test_with_key_sets_ts_and_keeps_the_rest(spark):
-    import json
     df = one_column(spark, ['{"type":"event","ts":1,"ext":{"ts":5},"n":null}', '{"a":[1,2]}'])
     out = [json.loads(r.s) for r in df.select(with_key(F.col("v"), "ts", F.lit(42)).alias("s"))
            .collect()]
@@ -50,6 +50,17 @@ def test_with_key_sets_ts_and_keeps_the_rest(spark):
                    {"k": "ts", "ts": 7}]
 
 
+def test_with_key_keeps_long_numbers(spark):
+    long = "9" * 50
+    bodies = [f'{{"a":{long},"b":{{"c":[{long}]}}}}', f'{{"ts":5,"a":{long},"b":{{"ts":[{long}]}},"s":"{long}"}} ',
+              '{ }', '{"\\u0074s":1,"n":null,"q\\"":"x"}', '{"b":{"ts":1.5}}\n']
+    rows = spark.createDataFrame([(b,) for b in bodies], "v string").select(
+        with_key(F.col("v"), "ts", F.lit(42)).alias("s")).collect()
+    for body, row in zip(bodies, rows, strict=True):
+        assert row.s.count('"ts":42') == 1
+        assert json.loads(row.s) == json.loads(body) | {"ts": 42}
+
+
 def test_tokens(spark):
     df = one_column(spark, ["Lumo 白色 Smart-Gear 2pack", "  ÉCOLE,,max  ", None, "!!"])
     got = [r.t for r in df.select(tokens(F.col("v")).alias("t")).collect()]
