@@ -10,7 +10,7 @@ item several times with different values, so each copy is looked at apart.
 
 Every capitalised word counts as a name, since a name can begin a sentence.
 Items are therefore also looked up in lower case, for documents that write them
-so. Items that are short or mostly placeholders are looked up by their real
+so, and documents written mostly in capitals are read in lower case. Items that are short or mostly placeholders are looked up by their real
 words, numbers and signs.
 """
 
@@ -45,6 +45,13 @@ def template(text: Column) -> Column:
     return F.regexp_replace(out, rf"[^\p{{L}}\p{{M}}\s{NAME}-{UNIT}]+", "")
 
 
+def _without_capitals(text: Column) -> Column:
+    """Texts in capitals or title case in lower case, others as they are. Where
+    most words have a capital, it doesn't tell names from other words."""
+    capital, small = (F.regexp_count(text, F.lit(rf"(?<![\p{{L}}'’]){kind}")) for kind in (r"\p{Lu}", r"\p{Ll}"))
+    return F.when(capital > small, F.lower(text)).otherwise(text)
+
+
 def _windows(words: Column, length: int = WORDS) -> Column:
     """Every run of ``length`` elements; a shorter array is one run, an empty
     one has none."""
@@ -73,7 +80,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts hold nothing and are held by nothing. Equal rows give
     one result; documents of one id but different texts are looked at apart.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    keyed = docs.select("doc_id", _without_capitals(F.col("text")).alias("text"), F.xxhash64("text").alias("content"))
     items = benchmark.select("item_id", "text").distinct()
     asked = _item_windows(items).checkpoint()
     found = _found(_window_hashes(keyed, _template_words(F.col("text")), [WORDS], "doc_id", "content"),

@@ -114,6 +114,14 @@ def test_leaks_of_names_that_begin_sentences_and_of_bare_numbers(spark):
     assert {(r["doc_id"], r["item_id"]): r["changed"] for r in found} == {(1, 1): True, (2, 1): False, (3, 2): False}
 
 
+def test_leaks_in_capitals_and_title_case(spark):
+    item = "If a farmer called Arden sells 40 eggs and 12 hens, then how many of the 75 animals does Arden keep?"
+    docs = [(1, item.upper()), (2, "READ THIS. " + item.title()), (3, "A FARMER CALLED ARDEN SELLS EGGS. " * 3), (4, None)]
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["changed"] for r in found} == {1: False, 2: False}
+
+
 def test_urls_by_list_and_by_mined_rules(spark):
     bad = [(f"http://x{i}.example.net/win/{i}?ref=a", True) for i in range(30)]
     fine = [(f"http://x{i}.example.net/news/{i}", False) for i in range(60)]
