@@ -42,15 +42,16 @@ def event_slots(app_logs: DataFrame) -> DataFrame:
                     F.floor(F.col("ts") / SLIDE_MS).cast("long").alias("slot")))
 
 
-def slot_activity(ev: DataFrame) -> DataFrame:
+def slot_activity(ev: DataFrame, event: Column | None = None) -> DataFrame:
     """One row per device and 5-second slot: coupon accounts and items (sets),
-    the distinct events as ``(ts, evid, log_id)`` structs, and whether an
-    item was clicked."""
+    the distinct events as ``(ts, evid, log_id)`` structs, or as ``event``, and
+    whether an item was clicked."""
+    event = F.struct("ts", "evid", "log_id") if event is None else event
     coupon = F.col("evid") == COUPON
     return ev.groupBy("mid", "slot").agg(
         F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
-        F.collect_set(F.struct("ts", "evid", "log_id")).alias("events"),
+        F.collect_set(event).alias("events"),
         F.coalesce(F.bool_or(F.col("evid") == CLICK), F.lit(False)).alias("clicked"))
 
 
@@ -73,7 +74,7 @@ def _union_size(sets: str) -> Column:
 def device_window_activity(app_logs: DataFrame) -> DataFrame:
     """One row per device and window holding any of its events: distinct
     coupon accounts and items, event count and whether an item was clicked."""
-    per_slot = slot_activity(event_slots(app_logs)).select(
+    per_slot = slot_activity(event_slots(app_logs), F.col("log_id")).select(
         "mid", "slot", "uids", "items", F.size("events").alias("n"), "clicked")
     per_window = _spread(per_slot).groupBy("mid", "wslot").agg(
         _union_size("uids").alias("coupon_accounts"),
@@ -127,6 +128,18 @@ def flagged_windows(per_slot: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> Da
             .select("mid", "wslot"))
 
 
+def alert_minute(wslot: Column) -> Column:
+    """The minute that an alert of the window starting at this slot belongs to."""
+    return F.floor((wslot * SLIDE_MS + WINDOW_MS - 1) / 60_000)
+
+
+def last_of_minute(flagged: DataFrame) -> DataFrame:
+    """The last flagged window of each device and minute, the only one that is
+    stored, so that no evidence is gathered for the others."""
+    return flagged.groupBy("mid", alert_minute(F.col("wslot")).alias("minute")).agg(
+        F.max("wslot").alias("wslot")).drop("minute")
+
+
 def alert_windows(app_logs: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Every flagged window with its evidence: ``mid``, ``window_start``,
     ``window_end``, sorted ``uids`` and ``itemIds`` of coupon events,
@@ -168,7 +181,8 @@ def throttle(windows: DataFrame) -> DataFrame:
 
 def coupon_alerts(app_logs: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts: flagged windows thinned to one per device and minute."""
-    return throttle(alert_windows(app_logs, min_accounts))
+    per_slot = slot_activity(event_slots(app_logs))
+    return throttle(alert_windows_of(per_slot, last_of_minute(flagged_windows(per_slot, min_accounts))))
 
 
 def alerts_by_day(alerts: DataFrame) -> DataFrame:

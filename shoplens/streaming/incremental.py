@@ -49,10 +49,6 @@ def stream_alert_store(out: str) -> KeyedTable:
     return KeyedTable(f"{out}/alerts", ["id"], [VERSION], ALERT_COLUMNS, deletes=True)
 
 
-def _minute_of(wslot) -> F.Column:
-    return F.floor((wslot * alerts.SLIDE_MS + alerts.WINDOW_MS - 1) / 60_000)
-
-
 def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id: int) -> None:
     """Merge one micro-batch of app logs into the alert store.
 
@@ -69,8 +65,8 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
     if first_batch and written is not None:
         # Nothing was stored before: every alert comes from this batch alone.
         per_slot = alerts.slot_activity(written)
-        found = alerts.throttle(alerts.alert_windows_of(per_slot,
-                                                        alerts.flagged_windows(per_slot)))
+        flagged = alerts.last_of_minute(alerts.flagged_windows(per_slot))
+        found = alerts.throttle(alerts.alert_windows_of(per_slot, flagged))
         rows = found.select("id", "mid", "uids", "itemIds", "events", "ts",
                             F.lit(True).alias(LIVE), F.lit(int(batch_id)).alias(VERSION))
         stream_alert_store(out).write_batch(rows, batch_id)
@@ -80,7 +76,7 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
     new = written.select("mid", "slot").distinct()
     # The windows holding slot s start at slots s - 59 .. s; their alert
     # minutes form a short contiguous range.
-    reach = F.sequence(_minute_of(F.col("slot") - (alerts.SLOTS - 1)), _minute_of(F.col("slot")))
+    reach = F.sequence(alerts.alert_minute(F.col("slot") - (alerts.SLOTS - 1)), alerts.alert_minute(F.col("slot")))
     touched = new.select("mid", F.explode(reach).alias("minute")).distinct()
     needed = (touched.select("mid", "minute",
                              F.explode(F.sequence(F.lit(0), F.lit(_MINUTES_READ))).alias("_k"))
@@ -93,9 +89,9 @@ def update_alerts(spark: SparkSession, app_logs: DataFrame, out: str, batch_id:
     per_slot = alerts.slot_activity(stored)
     # Only windows of touched minutes read all the slots they cover.
     flagged = (alerts.flagged_windows(per_slot)
-               .withColumn("minute", _minute_of(F.col("wslot")))
+               .withColumn("minute", alerts.alert_minute(F.col("wslot")))
                .join(touched, ["mid", "minute"], "left_semi").select("mid", "wslot"))
-    found = alerts.throttle(alerts.alert_windows_of(per_slot, flagged))
+    found = alerts.throttle(alerts.alert_windows_of(per_slot, alerts.last_of_minute(flagged)))
     ids = touched.select(F.concat(F.col("mid"), F.lit("_"), F.col("minute").cast("string"))
                          .alias("id"), "mid")
     rows = (ids.join(found.drop("mid"), "id", "left")
