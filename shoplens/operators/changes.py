@@ -10,6 +10,8 @@ copies of an entry share ``change_id``; they are dropped on the narrow
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -198,9 +200,14 @@ def latest_users(db_changes: DataFrame) -> DataFrame:
     return latest.select(*USER_COLUMNS, F.col("executed_at").alias("version_at"))
 
 
-def identified_rows(db_changes: DataFrame) -> DataFrame:
-    """Inserted, updated and deleted rows of every table with their ``id``,
-    null where the image is no JSON object or names none. Copies are kept."""
-    rows = _parsed(change_rows(db_changes, F.col("op").isin("INSERT", "UPDATE", "DELETE"), dedup=False), ["id"])
+def identified_rows(db_changes: DataFrame, table: str | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Inserted, updated and deleted rows of every table, or of ``table``, with
+    their ``id``, null where the image is no JSON object or names none, and the
+    keys of ``also`` as text. Copies are kept."""
+    applied = F.col("op").isin("INSERT", "UPDATE", "DELETE")
+    if table:
+        applied = applied & (F.col("table_name") == table)
+    rows = _parsed(change_rows(db_changes, applied, dedup=False), ["id", *also])
     return rows.select("change_id", "pos", "executed_at", "table_name", "op", "image",
-                       F.when(F.col("_object") & (F.col("_p.id") != ""), F.col("_p.id")).alias("id"))
+                       F.when(F.col("_object") & (F.col("_p.id") != ""), F.col("_p.id")).alias("id"),
+                       *[F.col(f"_p.{name}").alias(name) for name in also])

@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import (activity, alerts, changes, engagement, logs, orders, payments, sales,
-                                search)
+from shoplens.operators import (activity, alerts, buyers, changes, engagement, logs, orders, payments,
+                                sales, search, statuses)
 from shoplens.sources.tables import read_table
 
 # Incremental-load cut used when none is given: launches received before it
@@ -255,6 +255,16 @@ def daily_product_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales.daily_product_sales(_changes(spark, root))
 
 
+def buyer_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, orders and buyers per day by gender, age band and level."""
+    return buyers.buyer_breakdown(sales.sale_detail(_changes(spark, root)))
+
+
+def order_status_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How orders move from status to status, and how long each step takes."""
+    return statuses.status_flow(_changes(spark, root))
+
+
 def paid_versus_ordered_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Amounts ordered and paid per day of the orders."""
     return payments.paid_versus_ordered(payments.reconciled(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, changes, logs, orders, payments, sales
+from shoplens.operators import activity, alerts, attribution, changes, history, logs, orders, payments, sales
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, SALE_COLUMNS
 from shoplens.sinks.keyed import LIVE, KeyedTable
 
@@ -56,6 +56,20 @@ def user_store(out: str) -> KeyedTable:
                       USER_TABLE_COLUMNS)
 
 
+def user_history_store(out: str) -> KeyedTable:
+    """Every version of every user, keyed by ``id`` and ``valid_from``; of
+    versions of the same time the last one wins."""
+    return KeyedTable(f"{out}/user_history", ["id", "valid_from"], ["change_id", "pos"],
+                      changes.USER_COLUMNS + ["valid_from"])
+
+
+def attribution_store(out: str) -> KeyedTable:
+    """Orders with the launch they are credited to, keyed by ``order_id`` and
+    partitioned by ``create_date``; the last run wins."""
+    return KeyedTable(f"{out}/attribution", ["order_id"], ["run"], attribution.ATTRIBUTED_COLUMNS,
+                      partition="create_date", deletes=True, track_moves=True)
+
+
 def sale_store(out: str) -> KeyedTable:
     """Sale rows keyed by ``order_detail_id``, partitioned by ``dt``."""
     return KeyedTable(f"{out}/sales", ["order_detail_id"], ["paired_at"], SALE_COLUMNS,
@@ -159,6 +173,31 @@ def write_users(spark: SparkSession, db_changes: DataFrame, out: str,
     user_store(out).write_batch(latest.withColumnRenamed("executed_at", "version_at"), batch_id)
 
 
+def write_user_history(spark: SparkSession, db_changes: DataFrame, out: str, batch_id: int = 0) -> None:
+    """Store every user version of the batch, in whatever order they arrive."""
+    store = user_history_store(out)
+    versions = changes.user_versions(db_changes, dedup=False).withColumnRenamed("executed_at", "valid_from")
+    store.write_batch(store.latest(versions), batch_id)
+
+
+def user_history(spark: SparkSession, out: str) -> DataFrame:
+    """User versions with the period in which each was valid. A period ends where
+    the next stored version begins, so a late change splits the one it falls into."""
+    return history.periods(user_history_store(out).read(spark))
+
+
+def write_attribution(spark: SparkSession, db_changes: DataFrame, app_logs: DataFrame, out: str,
+                      run: int = 0) -> None:
+    """Store every order with its buyer's last launch before it."""
+    launches = logs.startups(app_logs, dedup=False).select("uid", "ts", "log_id", *attribution.LAUNCH_COLUMNS)
+    launches = launches.where("uid <> ''").persist()  # read twice, parsed once
+    try:
+        credited = attribution.credited_orders(orders.order_table(db_changes), launches)
+        attribution_store(out).write_batch(credited.withColumn("run", F.lit(run)), run)
+    finally:
+        launches.unpersist()
+
+
 def write_sales(spark: SparkSession, db_changes: DataFrame, out: str,
                 batch_id: int = 0) -> None:
     """Apply the batch's user changes first, then pair lines with orders

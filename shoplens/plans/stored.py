@@ -104,6 +104,21 @@ def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.reconciliation_store(out).read(spark)
 
 
+def user_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every user version and read them with their periods."""
+    out = run_dir(spark, "user-history")
+    jobs.write_user_history(spark, read_table(spark, root, "db_changes"), out)
+    return jobs.user_history(spark, out)
+
+
+def order_attribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders with the app launches they are credited to and read them back."""
+    out = run_dir(spark, "attribution")
+    jobs.write_attribution(spark, read_table(spark, root, "db_changes"),
+                           read_table(spark, root, "app_logs"), out)
+    return jobs.attribution_store(out).read(spark)
+
+
 def _report_tables(spark: SparkSession, root: str) -> str:
     out = run_dir(spark, "reports")
     jobs.write_dau(spark, read_table(spark, root, "app_logs"), out)

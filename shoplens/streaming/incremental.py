@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.values import age_in_years, real_date, utc_day
 from shoplens.operators import activity, alerts, changes, sales
+from shoplens.operators.history import latest_before
 from shoplens.plans import jobs
 from shoplens.schemas import ALERT_COLUMNS, SALE_COLUMNS
 from shoplens.sinks.keyed import BATCH, LIVE, KeyedTable, exists
@@ -128,18 +129,12 @@ def stream_sale_store(out: str) -> KeyedTable:
 
 def users_as_of(pairs: DataFrame, versions: DataFrame) -> DataFrame:
     """For each sale, the newest version of its user executed at or before
-    the sale's ``paired_at``; an equi join on the user id, so each sale meets
-    only its own user's versions."""
-    v = versions.select(F.col("id").alias("user_id"), "gender", "user_level", "birthday",
-                        F.col("executed_at").alias("_vat"), F.col("change_id").alias("_vc"),
-                        F.col("pos").alias("_vp"))
-    matched = (pairs.select("order_detail_id", "user_id", "paired_at").join(v, "user_id")
-               .where(F.col("_vat") <= F.col("paired_at")))
-    best = F.max(F.struct("_vat", "_vc", "_vp", "gender", "user_level", "birthday")).alias("_u")
-    return (matched.groupBy("order_detail_id").agg(best)
-            .select("order_detail_id", F.col("_u.gender").alias("gender"),
-                    F.col("_u.user_level").alias("user_level"),
-                    F.col("_u.birthday").alias("birthday")))
+    the sale's ``paired_at``."""
+    profile = ["gender", "user_level", "birthday"]
+    v = versions.select(F.col("id").alias("user_id"), F.col("executed_at").alias("paired_at"),
+                        F.struct("executed_at", "change_id", "pos", *profile).alias("version"))
+    found = latest_before(pairs.select("order_detail_id", "user_id", "paired_at"), v, "user_id", "paired_at")
+    return found.select("order_detail_id", *[F.col(f"version.{c}").alias(c) for c in profile])
 
 
 def update_sales(spark: SparkSession, db_changes: DataFrame, out: str, batch_id: int) -> None:

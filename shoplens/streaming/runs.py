@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from shoplens.operators import orders
+from shoplens.operators.search_index import indexed_hits
 from shoplens.plans import jobs, reports
 from shoplens.plans.stored import DEFAULT_REPORT_DATE
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
-from shoplens.streaming import actions, expired, incremental
+from shoplens.streaming import actions, expired, incremental, search_index
 from shoplens.streaming.jobs import (JOBS, arrival_dau_table, compact, run_to_end, start_all,
                                      start_job)
 
@@ -40,6 +41,24 @@ def _caught_up(spark: SparkSession, root: str, *names: str,
     return out
 
 
+def _indexed_sales(spark: SparkSession, root: str) -> str:
+    out = run_dir(spark, "search-index")
+    search_index.update_indexed_sales(spark, read_table(spark, root, "db_changes"), out, 0)
+    return out
+
+
+def search_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """The word index of each day's sales, stored together with them."""
+    return search_index.indexed_words(spark, _indexed_sales(spark, root))
+
+
+def indexed_search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Every search's hits, answered from the stored word index."""
+    out = _indexed_sales(spark, root)
+    return indexed_hits(read_table(spark, root, "search_requests"), search_index.indexed_words(spark, out),
+                        search_index.indexed_word_sales(spark, out))
+
+
 def stream_dau(spark: SparkSession, root: str) -> DataFrame:
     """The daily-active-device table kept by the streaming job."""
     return jobs.dau_table(_caught_up(spark, root, "dau")).read(spark)
