@@ -73,16 +73,30 @@ def _union_size(sets: str) -> Column:
 
 def device_window_activity(app_logs: DataFrame) -> DataFrame:
     """One row per device and window holding any of its events: distinct
-    coupon accounts and items, event count and whether an item was clicked."""
+    coupon accounts and items, event count and whether an item was clicked.
+
+    Each slot goes to the one or two 5-minute buckets in which its windows
+    start, and windows are formed within a bucket, so that slots are shuffled
+    and not their 60 windows. A bucket's windows read 119 slots at most.
+    """
     per_slot = slot_activity(event_slots(app_logs), F.col("log_id")).select(
         "mid", "slot", "uids", "items", F.size("events").alias("n"), "clicked")
-    per_window = _spread(per_slot).groupBy("mid", "wslot").agg(
-        _union_size("uids").alias("coupon_accounts"),
-        _union_size("items").alias("coupon_items"),
-        F.sum("n").cast("bigint").alias("events"),
-        F.bool_or("clicked").alias("clicked"))
-    return per_window.select("mid", _window_start(F.col("wslot")).alias("window_start"),
-                             "coupon_accounts", "coupon_items", "events", "clicked")
+    first, last = (F.floor((F.col("slot") - k) / SLOTS) for k in (SLOTS - 1, 0))
+    per_bucket = (per_slot.withColumn("bucket", F.explode(F.sequence(first, last)))
+                  .groupBy("mid", "bucket")
+                  .agg(F.collect_list(F.struct("slot", "uids", "items", "n", "clicked")).alias("slots")))
+    start = F.col("bucket") * SLOTS
+    starts = F.transform("slots", lambda s: F.sequence(
+        F.greatest(start, s["slot"] - (SLOTS - 1)), F.least(start + (SLOTS - 1), s["slot"])))
+    per_window = (per_bucket.withColumn("wslot", F.explode(F.array_distinct(F.flatten(starts))))
+                  .withColumn("inside", F.filter("slots", lambda s: s["slot"].between(
+                      F.col("wslot"), F.col("wslot") + (SLOTS - 1)))))
+    return per_window.select(
+        "mid", _window_start(F.col("wslot")).alias("window_start"),
+        F.size(F.array_distinct(F.flatten("inside.uids"))).alias("coupon_accounts"),
+        F.size(F.array_distinct(F.flatten("inside.items"))).alias("coupon_items"),
+        F.aggregate("inside.n", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("events"),
+        F.exists("inside.clicked", lambda clicked: clicked).alias("clicked"))
 
 
 def candidate_buckets(per_slot: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, orders, search, sales
+from shoplens.operators import activity, alerts, orders, search, sales
 from shoplens.plans import jobs, reports
 from shoplens.sources.tables import read_table
 
@@ -93,3 +93,19 @@ def test_unseen_devices_against_brute_force(spark, odd):
                        if r.ts >= cut_ms and (r.logDate, r.mid) not in seen})
     got = sorted(tuple(r) for r in activity.unseen_devices(logs, cut).collect())
     assert got == expected
+
+
+def test_window_activity_shuffles_slots_not_windows(spark):
+    # Made-up logs: 60 windows each, of which they share 59.
+    body = '{"type":"event","mid":"d","uid":"%s","evid":"%s","itemid":7}'
+    rows = [(1, datetime(2026, 12, 1, 0, 4, 58), body % ("a", "coupon")),
+            (2, datetime(2026, 12, 1, 0, 5, 3), body % ("b", "coupon")),
+            (2, datetime(2026, 12, 1, 0, 5, 3), body % ("b", "coupon"))]
+    logs = spark.createDataFrame(rows, "log_id bigint, received_at timestamp, body string")
+    windows = alerts.device_window_activity(logs)
+    seen = windows.groupBy("coupon_accounts", "coupon_items", "events", "clicked").count().collect()
+    assert sorted(map(tuple, seen)) == [(1, 1, 1, False, 2), (2, 1, 2, False, 59)]
+    assert windows.select("window_start").distinct().count() == 61
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(mid" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "wslot" in line]
