@@ -120,11 +120,13 @@ def reject_reason() -> Column:
 
 
 def change_rejects(db_changes: DataFrame) -> DataFrame:
-    """Routed rows that cannot be used, with the first reason that applies."""
-    rows = _parsed(routed_rows(db_changes), ["id", "order_id", "create_time"])
+    """Routed rows that cannot be used, with the first reason that applies.
+    Copies are dropped among these few, so that usable images aren't shuffled."""
+    rows = _parsed(routed_rows(db_changes, dedup=False), ["id", "order_id", "create_time"])
     return (rows.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())
-            .select("change_id", "pos", "table_name", "reason", "image"))
+            .select("change_id", "pos", "table_name", "reason", "image")
+            .dropDuplicates(["change_id", "pos"]))
 
 
 def usable_images(rows: DataFrame, names: list[str]) -> DataFrame:

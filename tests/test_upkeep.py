@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from shoplens.operators import changes
 from shoplens.plans import stored
 from shoplens.schemas import DB_CHANGES
 from shoplens.session import run_dir
@@ -37,3 +38,14 @@ def test_a_sale_that_moves_leaves_its_old_day(spark):
 
 def test_no_hourly_counts_before_the_first_launch(spark):
     assert incremental.read_hourly_dau(spark, run_dir(spark, "no-launch")).count() == 0
+
+
+def test_rejects_are_found_before_any_shuffle(spark):
+    # Change rows made up for the test, one of them landing twice.
+    at = datetime(2026, 12, 1)
+    rows = [(1, at, "shop", "user_info", "ROWDATA", "INSERT", ['{"id":"1"}', '{"id":""}', "{"])]
+    rejects = changes.change_rejects(spark.createDataFrame(rows * 2, DB_CHANGES))
+    assert sorted((r.pos, r.reason) for r in rejects.collect()) == [(1, "missing_id"), (2, "bad_json")]
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("from_json")
+    assert plan.count("Aggregate") == 1 and plan.lstrip().startswith("Aggregate")
