@@ -16,6 +16,7 @@ by one query with one checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,10 @@ from shoplens.streaming import incremental
 # The dashboard's refresh interval, and the trigger of the continuous jobs.
 TRIGGER_INTERVAL = "5 seconds"
 
+# Tables compacted, or jobs merging a batch, at the same time: one alone often
+# leaves cores idle.
+AT_ONCE = 5
+
 Handler = Callable[[SparkSession, DataFrame, str, int], None]
 TableOf = Callable[[str], KeyedTable]
 
@@ -118,10 +123,12 @@ JOB_TABLES: dict[str, list[TableOf]] = {
 
 
 def compact(spark: SparkSession, out: str, jobs_run: list[str]) -> dict[str, KeyedTable]:
-    """Compact the tables that the named jobs keep under ``out``; those that
-    hold rows are returned by their folder's name."""
+    """Compact the tables that the named jobs keep under ``out``, side by side;
+    those that hold rows are returned by their folder's name."""
     tables = [table_of(out) for job in jobs_run for table_of in JOB_TABLES[job]]
-    return {table.root.rsplit("/", 1)[-1]: table for table in tables if table.compact(spark)}
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        compacted = list(pool.map(lambda table: table.compact(spark), tables))
+    return {table.root.rsplit("/", 1)[-1]: table for table, path in zip(tables, compacted) if path}
 
 
 def start_job(spark: SparkSession, job: str, source_root: str, out: str,

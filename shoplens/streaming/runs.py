@@ -11,6 +11,7 @@ streaming.jobs.start_all`.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from shoplens.plans.stored import DEFAULT_REPORT_DATE
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 from shoplens.streaming import actions, expired, incremental, search_index
-from shoplens.streaming.jobs import (JOBS, arrival_dau_table, compact, run_to_end, start_all,
+from shoplens.streaming.jobs import (AT_ONCE, JOBS, arrival_dau_table, compact, run_to_end, start_all,
                                      start_job)
 
 
@@ -192,12 +193,16 @@ def compact_keyed_tables(spark: SparkSession, root: str) -> DataFrame:
     two micro-batches (before and after the middle of the month), compact
     every one, and report how many keys each then holds."""
     out = run_dir(spark, "compact")
-    for batch_id, half in enumerate([F.col("at") < MIDDLE, F.col("at") >= MIDDLE]):
-        for job in COMPACTED:
-            table, handler = JOBS[job]
-            time = "received_at" if table == "app_logs" else "executed_at"
-            rows = read_table(spark, root, table).withColumn("at", F.col(time)).where(half).drop("at")
-            handler(spark, rows, out, batch_id)
+
+    def fill(job: str) -> None:
+        table, handler = JOBS[job]
+        time = "received_at" if table == "app_logs" else "executed_at"
+        for batch_id, half in enumerate([F.col(time) < MIDDLE, F.col(time) >= MIDDLE]):
+            handler(spark, read_table(spark, root, table).where(half), out, batch_id)
+
+    # The jobs keep separate tables; only a job's own batches must follow each other.
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(fill, COMPACTED))
     report = None
     for name, table in compact(spark, out, COMPACTED).items():
         keys = table.read(spark, table.key).agg(F.count(F.lit(1)).alias("keys")).select(

@@ -1,6 +1,7 @@
 """Compacted tables hold what the batch jobs store; one-day reads stay right."""
 
 import os
+import threading
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from shoplens.operators import changes
 from shoplens.plans import stored
 from shoplens.schemas import DB_CHANGES
 from shoplens.session import run_dir
-from shoplens.streaming import incremental, runs
+from shoplens.sinks.keyed import KeyedTable
+from shoplens.streaming import incremental, jobs, runs
 
 
 def test_compacted_tables_hold_every_key_once(spark, data_dir):
@@ -49,3 +51,14 @@ def test_rejects_are_found_before_any_shuffle(spark):
     plan = rejects._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("from_json")
     assert plan.count("Aggregate") == 1 and plan.lstrip().startswith("Aggregate")
+
+
+def test_tables_are_compacted_side_by_side(monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def compact(table, spark):
+        if table.root in ("out/orders", "out/users"):
+            both.wait()
+            return table.root
+    monkeypatch.setattr(KeyedTable, "compact", compact)
+    assert list(jobs.compact(None, "out", ["orders", "users"])) == ["orders", "users"]
