@@ -53,21 +53,32 @@ def write_arrival_dau(spark: SparkSession, app_logs: DataFrame, out: str,
     arrival_dau_table(out).write_batch(activity.arrival_first_launches(app_logs), batch_id)
 
 
+def reads_once(handler: Handler) -> bool:
+    """Whether a job's handler reads its micro-batch a single time; what it
+    needs again, it keeps decoded or reads back from its tables."""
+    return handler in (incremental.update_dau, write_arrival_dau, incremental.update_alerts,
+                       jobs.write_users, write_record_rejects)
+
+
 def with_persisted_batch(handler: Handler, tables: list[TableOf] | None = None,
                          compact_every: int | None = None) -> Handler:
-    """Run ``handler`` on a persisted copy of the micro-batch, since the
-    handlers read their input more than once (several outputs).
+    """Run ``handler`` on a persisted copy of the micro-batch, since most
+    handlers read their input more than once (several outputs). Those of
+    :func:`reads_once` get the batch itself: a copy would only take memory.
 
     With ``compact_every``, every that many micro-batches the job's own
     ``tables`` are compacted after the merge, which bounds the number of
     batch folders a read has to list.
     """
     def run(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
-        batch.persist()
-        try:
+        if reads_once(handler):
             handler(spark, batch, out, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            batch.persist()
+            try:
+                handler(spark, batch, out, batch_id)
+            finally:
+                batch.unpersist()
         if compact_every and tables and batch_id > 0 and batch_id % compact_every == 0:
             for table_of in tables:
                 table_of(out).compact(spark)

@@ -13,7 +13,7 @@ from compare import diff, duck
 from shoplens.plans import jobs, sql
 from shoplens.operators import activity
 from shoplens.streaming import actions, expired, incremental
-from shoplens.streaming.jobs import arrival_dau_table, run_to_end, start_job
+from shoplens.streaming.jobs import JOBS, arrival_dau_table, reads_once, run_to_end, start_job, with_persisted_batch
 
 PARTS = 4
 
@@ -146,3 +146,20 @@ def test_continuous_trigger_processes_landed_files(spark, data_dir, tmp_path):
     assert query.exception() is None
     problem = diff(jobs.user_store(out).read(spark), duck(source), sql.load("user_dimension_job"))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("job", [job for job, (_, handler) in JOBS.items() if reads_once(handler)])
+def test_batches_read_once_are_not_copied(spark, tmp_path, data_dir, job):
+    table, handler = JOBS[job]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+    source = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+    batch = source.mapInArrow(counted, source.schema)
+    copies = []
+    batch.persist = lambda *level: copies.append(level)
+    with_persisted_batch(handler)(spark, batch, str(tmp_path), 0)
+    assert not copies and read.value == source.count()
